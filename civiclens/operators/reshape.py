@@ -55,18 +55,18 @@ def year_value_matrix(df: DataFrame, keys: list[str], date: str, value: str, yea
             .select(*keys, "month_num", "month", *[str(y) for y in years]))
 
 
-def entity_matrix(df: DataFrame, date: str, entity: str, value: str,
+def entity_matrix(df: DataFrame, keys: str | list[str], entity: str, value: str,
                   entities: list[str]) -> DataFrame:
-    """One row per observed ``date``, one column per entity (in the given order).
-
-    Two rows for one cell are an error.
+    """One row per observed ``keys`` value (such as a month), one column per
+    entity in the given order.  Two rows for one cell are an error.
     """
-    cells = (df.groupBy(date, entity).agg(F.count(F.lit(1)).alias("__n"),
-                                          F.max(value).alias("__v"))
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    cells = (df.groupBy(*keys, entity).agg(F.count(F.lit(1)).alias("__n"),
+                                           F.max(value).alias("__v"))
              .withColumn("__v", F.when(F.col("__n") > 1,
                                        F.raise_error(F.lit(f"duplicate {value} cell in matrix")))
                          .otherwise(F.col("__v"))))
-    return (cells.groupBy(date)
+    return (cells.groupBy(*keys)
             .agg(*[F.max(F.when(F.col(entity) == e, F.col("__v"))).alias(e) for e in entities]))
 
 
