@@ -23,12 +23,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` as a stream of the files that land under ``base_dir``.
+    """Read table ``name`` as a stream of the files that land under ``base_dir``
+    (``<name>.parquet``, or more files named ``<name>*.parquet``).
 
     The file name filter lets one landing folder hold several tables.
     """
     reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+              .option("pathGlobFilter", f"{name}*.parquet"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(base_dir)
