@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens import presets
-from civiclens.plans import feeds, housing, ingest, labels, state, summaries, trends
+from civiclens.plans import feeds, housing, ingest, labels, refresh, state, summaries, trends
 from civiclens.plans.inputs import load, load_current_requests
 from civiclens.session import run_folder
 from civiclens.sources.sinks import publish_partitions, snapshot_archive
@@ -334,3 +334,10 @@ def incident_stream_group_anchors(spark: SparkSession, d: str) -> DataFrame:
     anchor_stream.start_anchor_stream(spark, d, f"{root}/tables",
                                       f"{root}/checkpoint").awaitTermination()
     return anchor_stream.group_anchors(spark, f"{root}/tables")
+
+
+# --- the daily run --------------------------------------------------------------------------
+
+def nightly_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """Every trend, feed and housing output written once, state last."""
+    return refresh.nightly_refresh(spark, d, run_folder(spark, "nightly_refresh"))
