@@ -25,6 +25,11 @@ def at_time(day: Column, seconds: int = 0) -> Column:
     return ts if seconds == 0 else F.timestamp_add("SECOND", F.lit(seconds), ts)
 
 
+def parse_timestamp(c: Column) -> Column:
+    """ISO text (``2025-01-02T13:38:00.000``) to a zoneless timestamp; NULL when invalid."""
+    return c.try_cast("timestamp_ntz")
+
+
 def parse_period(c: Column) -> Column:
     """``yyyyMM`` text to the first day of that month; NULL when not a period."""
     return F.when(c.rlike(_PERIOD),

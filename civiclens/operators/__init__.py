@@ -7,6 +7,7 @@ from civiclens.operators.anchors import (clamp_future_anchor, complete_month_end
 from civiclens.operators.filters import (alias_filter, any_category, category_filter,
                                          category_frame, conditional_default, conform_columns,
                                          date_range_filter, drop_empty_measures, fill_defaults,
+                                         lookup_label,
                                          project_contract, require_rows, tag_categories,
                                          with_point_coordinates, with_text_coordinates)
 from civiclens.operators.quality import quality_report, union_reports, validation_report
@@ -20,6 +21,7 @@ __all__ = [
     "clamp_future_anchor", "complete_month_end", "conditional_default", "conditional_summary",
     "conform_columns", "current_versions", "date_range_filter", "distinct_by_key",
     "drop_empty_measures", "entity_matrix", "fill_defaults", "grouped_summary", "latest_anchor",
+    "lookup_label",
     "month_spine", "monthly_counts", "period_counts", "project_contract", "quality_report",
     "recency_rank", "require_rows", "rolling_mean", "scalar_anchor", "tag_categories",
     "trailing_years_start", "union_reports", "unpivot_metrics", "validation_report",

@@ -109,3 +109,20 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 def conditional_default(c: Column, when: Column, value: str) -> Column:
     """``value`` where ``when`` holds and ``c`` is blank, else ``c``."""
     return F.when(when & (F.coalesce(c, F.lit("")) == ""), F.lit(value)).otherwise(c)
+
+
+def lookup_label(df: DataFrame, col: str, lookup: Mapping[str, str], name: str,
+                 default: str | Column | None = None) -> DataFrame:
+    """Map ``col`` to a label through a small lookup table; keys without a label
+    take ``default`` (a constant or a Column, such as the title-cased key).
+
+    The lookup is a literal table of ``len(lookup)`` rows, so broadcasting it
+    is bounded by the lookup, never by the data.
+    """
+    spark = df.sparkSession
+    table = spark.createDataFrame(list(lookup.items()), f"__key string, {name} string")
+    out = df.join(F.broadcast(table), F.col(col) == F.col("__key"), "left").drop("__key")
+    if default is not None:
+        fallback = F.lit(default) if isinstance(default, str) else default
+        out = out.withColumn(name, F.coalesce(F.col(name), fallback))
+    return out

@@ -13,13 +13,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from civiclens import presets
 from civiclens.plans import feeds, housing, state, trends
 from civiclens.plans.inputs import load, load_current_requests
 from civiclens.schemas import SERVICE_REQUESTS
+from civiclens.sources.files import csv_scan
 from civiclens.sources.sinks import csv_sink, parquet_sink, publish_partitions
 
+PANEL_SCHEMA = StructType([StructField("date", DateType()), StructField("county", StringType()),
+                           StructField("price_per_sqft", DoubleType()),
+                           StructField("median_price", DoubleType())])
+
 
 def nightly_refresh(spark: SparkSession, base_dir: str, out_root: str,
                     as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
@@ -46,7 +52,6 @@ def nightly_refresh(spark: SparkSession, base_dir: str, out_root: str,
         "feeds/businesses": feeds.business_activity_feed(bus, as_of),
         "feeds/captions": feeds.feed_captions(cur, inc, per, bus, as_of),
         "housing/county_panel": panel,
-        "housing/county_matrices": housing.county_matrices(panel),
     }
 
     summary = []
@@ -58,8 +63,13 @@ def nightly_refresh(spark: SparkSession, base_dir: str, out_root: str,
         done = df.checkpoint()
         parquet_sink(done, f"{out_root}/{name}")
         summary.append((name, done.count()))
-    csv_sink(spark.read.parquet(f"{out_root}/housing/county_panel"),
-             f"{out_root}/housing/county_panel_csv", order=["date", "county"], single_file=True)
+    panel_csv = f"{out_root}/housing/county_panel_csv"
+    csv_sink(spark.read.parquet(f"{out_root}/housing/county_panel"), panel_csv,
+             order=["date", "county"], single_file=True)
+    # the county chart reads the published panel back, as the charts do
+    matrices = housing.county_matrices(csv_scan(spark, panel_csv, PANEL_SCHEMA)).checkpoint()
+    parquet_sink(matrices, f"{out_root}/housing/county_matrices")
+    summary.append(("housing/county_matrices", matrices.count()))
 
     new_state = state.source_state_update(load(spark, base_dir, "source_versions"),
                                           load(spark, base_dir, "source_state"), as_of).checkpoint()

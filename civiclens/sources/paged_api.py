@@ -23,11 +23,12 @@ import os
 import urllib.parse
 import urllib.request
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
 
+from civiclens.sources.files import cast_text
+
 
 class PagePartition(InputPartition):
     def __init__(self, page: int):
@@ -122,17 +123,6 @@ class PortalDataSource(DataSource):
         return PortalReader(self.options, schema)
 
 
-def _typed(name: str, kind) -> Column:
-    text = F.col(name)
-    simple = kind.simpleString()
-    if simple == "string":
-        return text.alias(name)
-    if simple.startswith("timestamp"):
-        return F.to_timestamp_ntz(text).alias(name) if simple == "timestamp_ntz" else \
-            F.to_timestamp(text).alias(name)
-    return text.try_cast(kind).alias(name)
-
-
 def paged_api_scan(spark: SparkSession, endpoint: str, schema: StructType, where: str | None = None,
                    order: str | None = None, page_size: int = 1000,
                    transport: str = "http") -> DataFrame:
@@ -149,4 +139,4 @@ def paged_api_scan(spark: SparkSession, endpoint: str, schema: StructType, where
     if order:
         reader = reader.option("order", order)
     raw = reader.load()
-    return raw.select(*[_typed(f.name, f.dataType) for f in schema.fields])
+    return raw.select(*[cast_text(f.name, f.dataType) for f in schema.fields])

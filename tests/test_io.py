@@ -18,7 +18,7 @@ T = dt.datetime
 
 
 def rows_of(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def test_request_ingest_quarantines_and_rerun_changes_nothing(spark, scratch):
@@ -114,3 +114,33 @@ def test_csv_round_trip_keeps_values(spark, scratch):
     csv_sink(df, path, order=["date", "county"], single_file=True)
     back = spark.read.schema(df.schema).option("header", True).option("escape", '"').csv(path)
     assert rows_of(back) == rows_of(df)
+
+
+def test_json_records_round_trip_with_absent_keys(spark, scratch):
+    from civiclens.schemas import SERVICE_REQUESTS
+    from civiclens.sources.files import json_records_scan
+    rows = table(spark, "service_requests", [
+        {"service_request_id": 7, "requested_datetime": T(2025, 1, 2, 13, 38), "lat": "37.77",
+         "service_name": "Noise"},
+        {"service_request_id": 8, "updated_datetime": T(2025, 1, 3, 0, 0, 0, 500000)}])
+    path = os.path.join(scratch, "records")
+    # records as the portal sends them: every value as text, null fields left out
+    rows.select(*[F.col(c).cast("string").alias(c) for c in rows.columns]).write.json(path)
+    assert rows_of(json_records_scan(spark, path, SERVICE_REQUESTS)) == rows_of(rows)
+
+
+def test_csv_scan_binds_by_name_and_coerces(spark, scratch):
+    from civiclens.plans.refresh import PANEL_SCHEMA
+    from civiclens.sources.files import csv_scan, union_batches
+    path = os.path.join(scratch, "panel.csv")
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("county,extra,median_price,date,price_per_sqft\n"
+                     "Marin County,x,1250000.0,2020-01-01,\n"
+                     "Napa County,y,NA,2020-02-01,801.5\n")
+    got = rows_of(csv_scan(spark, path, PANEL_SCHEMA))
+    assert got == [(dt.date(2020, 1, 1), "Marin County", None, 1250000.0),
+                   (dt.date(2020, 2, 1), "Napa County", 801.5, None)]
+    a = spark.createDataFrame([(1, "x")], "k int, a string")
+    b = spark.createDataFrame([(1, 2.0)], "k int, b double")
+    assert rows_of(union_batches(a, b, a)) == sorted([(1, "x", None), (1, "x", None), (1, None, 2.0)],
+                                                     key=repr)

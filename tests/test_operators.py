@@ -195,3 +195,19 @@ def test_new_etag_with_same_last_modified_is_skipped(spark):
     assert upd["a"] == ("old", "Mon", None)
     assert upd["c"] == ("x", None, "2025-12-01T00:00:00")
     assert upd["d"] == ("k", "Tue", None)
+
+
+def test_lookup_label_with_title_case_fallback(spark):
+    from civiclens.functions import title_case
+    from civiclens.operators import lookup_label
+    df = spark.createDataFrame([("san mateo, ca",), ("kern, ca",), (None,)], "k string")
+    out = lookup_label(df, "k", {"san mateo, ca": "San Mateo County"}, "label",
+                       default=title_case(F.col("k")))
+    assert sorted((r.k or "", r.label) for r in out.collect()) == [
+        ("", None), ("kern, ca", "Kern, Ca"), ("san mateo, ca", "San Mateo County")]
+
+
+def test_parse_timestamp(spark):
+    from civiclens.functions import parse_timestamp
+    df = spark.createDataFrame([("2025-01-02T13:38:00.000",), ("not a time",), (None,)], "v string")
+    assert [r[0] for r in df.select(parse_timestamp(F.col("v"))).collect()] == [T(2025, 1, 2, 13, 38), None, None]
