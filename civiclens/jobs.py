@@ -36,6 +36,10 @@ def service_request_trends(spark: SparkSession, d: str) -> DataFrame:
     return trends.service_request_trends(_cur(spark, d))
 
 
+def service_name_trends(spark: SparkSession, d: str) -> DataFrame:
+    return trends.service_name_trends(_cur(spark, d))
+
+
 def incident_trends(spark: SparkSession, d: str) -> DataFrame:
     return trends.incident_trends(load(spark, d, "incidents"))
 

@@ -8,7 +8,7 @@ from civiclens.operators.filters import (alias_filter, any_category, category_fi
                                          category_frame, conditional_default, conform_columns,
                                          date_range_filter, drop_empty_measures, fill_defaults,
                                          lookup_label,
-                                         project_contract, require_rows, tag_categories,
+                                         project_columns, require_rows, tag_categories,
                                          with_point_coordinates, with_text_coordinates)
 from civiclens.operators.quality import quality_report, union_reports, validation_report
 from civiclens.operators.reshape import (entity_matrix, month_spine, unpivot_metrics,
@@ -22,7 +22,7 @@ __all__ = [
     "conform_columns", "current_versions", "date_range_filter", "distinct_by_key",
     "drop_empty_measures", "entity_matrix", "fill_defaults", "grouped_summary", "latest_anchor",
     "lookup_label",
-    "month_spine", "monthly_counts", "period_counts", "project_contract", "quality_report",
+    "month_spine", "monthly_counts", "period_counts", "project_columns", "quality_report",
     "recency_rank", "require_rows", "rolling_mean", "scalar_anchor", "tag_categories",
     "trailing_years_start", "union_reports", "unpivot_metrics", "validation_report",
     "with_point_coordinates", "with_text_coordinates", "year_count_matrix", "year_value_matrix",

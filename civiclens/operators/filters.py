@@ -86,7 +86,7 @@ def drop_empty_measures(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.dropna(how="all", subset=cols)
 
 
-def project_contract(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
+def project_columns(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
     """Select, rename and order output columns; a missing input column fails."""
     missing = [src for src in mapping.values() if isinstance(src, str) and src not in df.columns]
     if missing:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def crosscheck_sql() -> dict[str, str]:
     """``{query name: SQL text}`` for every statement in this folder."""
     out = {}
     for entry in sorted(resources.files(__package__).iterdir(), key=lambda p: p.name):

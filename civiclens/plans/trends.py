@@ -64,6 +64,19 @@ def service_request_trends(current: DataFrame, as_of: dt.date = presets.DEFAULT_
                    presets.years_through(start, as_of))
 
 
+def service_name_trends(current: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
+                        start: dt.date = presets.TREND_START) -> DataFrame:
+    """The 311 trend matrix for every stored service name at once (same
+    complete-month window), 12 rows per service name with counted cases."""
+    _, last_day = request_trend_window(current, as_of)
+    ts = F.col("requested_datetime")
+    rows = current.where((ts >= ts_literal(start)) & (ts <= at_time(last_day))).select(
+        "service_name", "requested_datetime")
+    names = rows.select("service_name").distinct()
+    return year_count_matrix(rows, ["service_name"], "requested_datetime",
+                             presets.years_through(start, as_of), names)
+
+
 def series_recency_rank(current: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """Years of each 311 trend series ranked newest first, with a capped style slot."""
     years = (request_trend_rows(current, as_of)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from builders import table
 from pyspark.sql import functions as F
 
@@ -144,3 +145,39 @@ def test_csv_scan_binds_by_name_and_coerces(spark, scratch):
     b = spark.createDataFrame([(1, 2.0)], "k int, b double")
     assert rows_of(union_batches(a, b, a)) == sorted([(1, "x", None), (1, "x", None), (1, None, 2.0)],
                                                      key=repr)
+
+
+def _copy_tables(spark, src: str, dst: str, replace: dict | None = None) -> None:
+    from civiclens.jobs import INPUT_TABLES
+    from civiclens.plans.inputs import load
+    for name in INPUT_TABLES + ["source_versions", "source_state"]:
+        df = (replace or {}).get(name) or load(spark, src, name)
+        df.write.parquet(os.path.join(dst, f"{name}.parquet"))
+
+
+def test_nightly_refresh_writes_every_output_then_state(spark, data_root, scratch):
+    from civiclens.plans.refresh import nightly_refresh
+    base = os.path.join(data_root, "sf0.001")
+    out = os.path.join(scratch, "out")
+    summary = {r.output: r.rows for r in nightly_refresh(spark, base, out).collect()}
+    assert summary["trends/service_requests"] == 60 and summary["source_state"] >= 1
+    published = {p for p in os.listdir(os.path.join(out, "feeds", "requests")) if p.startswith("category=")}
+    assert published and published <= {f"category={c}" for c in
+                                        ("street_cleaning", "graffiti", "encampments", "tree_maintenance",
+                                         "abandoned_vehicles", "sewage_backups", "street_sidewalk_defects",
+                                         "human_waste", "noise_complaints")}
+    assert any(f.endswith(".csv") for f in os.listdir(os.path.join(out, "housing", "county_panel_csv")))
+
+
+def test_nightly_refresh_fails_loudly_and_keeps_state(spark, data_root, scratch):
+    from civiclens.plans.inputs import load
+    from civiclens.plans.refresh import nightly_refresh
+    base = os.path.join(data_root, "sf0.001")
+    broken = os.path.join(scratch, "tables")
+    # a county file without any home-region county makes the county panel fail
+    county = load(spark, base, "county_inventory").where(~F.lower(F.col("county_name")).contains(", ca"))
+    _copy_tables(spark, base, broken, {"county_inventory": county})
+    out = os.path.join(scratch, "out")
+    with pytest.raises(ValueError):
+        nightly_refresh(spark, broken, out)
+    assert not os.path.exists(os.path.join(out, "source_state"))

@@ -9,9 +9,9 @@ import pytest
 from oracle import compare
 
 from civiclens import jobs
-from civiclens.plans.sql import reference_sql
+from civiclens.plans.sql import crosscheck_sql
 
-STATEMENTS = reference_sql()
+STATEMENTS = crosscheck_sql()
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
