@@ -19,6 +19,7 @@ from civiclens import presets
 from civiclens.plans import feeds, housing, state, trends
 from civiclens.plans.inputs import load, load_current_requests
 from civiclens.schemas import SERVICE_REQUESTS
+from civiclens.session import shared_root
 from civiclens.sources.files import csv_scan
 from civiclens.sources.sinks import csv_sink, parquet_sink, publish_partitions
 
@@ -30,6 +31,7 @@ PANEL_SCHEMA = StructType([StructField("date", DateType()), StructField("county"
 def nightly_refresh(spark: SparkSession, base_dir: str, out_root: str,
                     as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """Write every output under ``out_root``; return ``output, rows`` per output."""
+    shared_root(spark)  # checkpoints below need the shared folder
     current_path = f"{out_root}/current_requests"
     parquet_sink(load_current_requests(spark, base_dir), current_path)
     cur = spark.read.schema(SERVICE_REQUESTS).parquet(current_path)

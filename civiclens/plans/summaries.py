@@ -117,20 +117,33 @@ def clock_window_counts(current: DataFrame, as_of: dt.datetime = DEFAULT_CLOCK)
         F.count_if(month).alias("this_month"))
 
 
+# Beyond this many rows a page is cut from a range-partitioned sort instead of
+# a per-task top-k, so no task holds more than its own share of the order.
+TOP_K_ROWS = 100_000
+
+
 def newest_requests_page(current: DataFrame, limit: int = 1000, offset: int = 0) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of the cases ordered newest first
     (NULL times last), ties broken by case id.
 
-    ``orderBy().offset().limit()`` runs as a per-partition top-k and a merge,
-    so only ``offset + limit`` rows per task move; positions are numbered on
-    that bounded result only.
+    For shallow pages ``orderBy().offset().limit()`` runs as a per-partition
+    top-k and a merge, so only ``offset + limit`` rows per task move.  Deeper
+    pages sort the whole table with range partitioning and number rows by
+    partition (``zipWithIndex``), which bounds every task by its partition.
     """
     order = [F.col("requested_datetime").desc_nulls_last(), F.col("service_request_id").asc()]
-    page = (current.select("service_request_id", "requested_datetime", "service_name")
-            .orderBy(*order).offset(offset).limit(limit))
-    w = Window.orderBy(*order)
-    return page.select((F.row_number().over(w) + F.lit(offset)).cast("bigint").alias("position"),
-                       "service_request_id", "requested_datetime", "service_name")
+    cols = ["service_request_id", "requested_datetime", "service_name"]
+    rows = current.select(*cols)
+    if offset + limit <= TOP_K_ROWS:
+        page = rows.orderBy(*order).offset(offset).limit(limit)
+        w = Window.orderBy(*order)
+        return page.select((F.row_number().over(w) + F.lit(offset)).cast("bigint").alias("position"),
+                           *cols)
+    spark = current.sparkSession
+    numbered = rows.orderBy(*order).rdd.zipWithIndex().map(lambda p: (p[1] + 1, *p[0]))
+    schema = f"position bigint, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in rows.schema.fields)}"
+    out = spark.createDataFrame(numbered, schema)
+    return out.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
 
 
 def _coordinate_reason(lat: str, lon: str):

@@ -41,13 +41,7 @@ def publish_partitions(df: DataFrame, path: str, key: str) -> DataFrame:
     ``df``, so an empty category never erases its previous output.  Returns
     the per-key row counts that were written.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(key).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -211,3 +211,18 @@ def test_parse_timestamp(spark):
     from civiclens.functions import parse_timestamp
     df = spark.createDataFrame([("2025-01-02T13:38:00.000",), ("not a time",), (None,)], "v string")
     assert [r[0] for r in df.select(parse_timestamp(F.col("v"))).collect()] == [T(2025, 1, 2, 13, 38), None, None]
+
+
+def test_deep_page_matches_top_k_page(spark, sf001):
+    from civiclens.plans import summaries
+    from civiclens.plans.inputs import load_current_requests
+    cur = load_current_requests(spark, sf001)
+    shallow = summaries.newest_requests_page(cur, limit=50, offset=20)
+    old = summaries.TOP_K_ROWS
+    summaries.TOP_K_ROWS = 0
+    try:
+        deep = summaries.newest_requests_page(cur, limit=50, offset=20)
+        assert [tuple(r) for r in deep.orderBy("position").collect()] == \
+            [tuple(r) for r in shallow.orderBy("position").collect()]
+    finally:
+        summaries.TOP_K_ROWS = old
