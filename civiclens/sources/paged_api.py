@@ -12,12 +12,12 @@ Values arrive as text (portal JSON is string-valued and leaves out nulls);
 Transports:
   * ``http``  - SoQL requests to ``<endpoint>?$select=..&$where=..&$order=..``
   * ``files`` - recorded pages, ``<endpoint>/page=<k>/*.json`` (JSON lines)
-    plus ``<endpoint>/count.json``, for tests and replays without a server.
+    plus ``<endpoint>/count.json``, on any file system ``pyarrow.fs`` reads,
+    for replays without a server.
 """
 
 from __future__ import annotations
 
-import glob
 import json
 import os
 import urllib.parse
@@ -63,24 +63,42 @@ class _HttpTransport:
 
 
 class _FileTransport:
+    """Recorded pages on any file system ``pyarrow.fs`` resolves (local, HDFS,
+    object stores), so executors can read them from shared storage."""
+
     def __init__(self, options: dict[str, str]):
-        self.root = options["endpoint"]
+        from pyarrow import fs as pafs
+        self.fs, self.root = pafs.FileSystem.from_uri(_as_uri(options["endpoint"]))
         self.page_size = int(options.get("page_size", "1000"))
 
+    def _read(self, path: str) -> str:
+        with self.fs.open_input_stream(path) as handle:
+            return handle.read().decode("utf-8")
+
     def count(self) -> int:
-        with open(os.path.join(self.root, "count.json"), encoding="utf-8") as handle:
-            return int(json.load(handle)["n"])
+        return int(json.loads(self._read(f"{self.root}/count.json"))["n"])
 
     def page(self, columns: list[str], offset: int, limit: int) -> list[dict]:
+        from pyarrow import fs as pafs
         k = offset // self.page_size
+        selector = pafs.FileSelector(f"{self.root}/page={k}", allow_not_found=True)
         records = []
-        for path in sorted(glob.glob(os.path.join(self.root, f"page={k}", "*.json"))):
-            with open(path, encoding="utf-8") as handle:
-                records.extend(json.loads(line) for line in handle if line.strip())
+        for info in sorted(self.fs.get_file_info(selector), key=lambda i: i.path):
+            if info.type == pafs.FileType.File and info.path.endswith(".json"):
+                records.extend(json.loads(line) for line in self._read(info.path).splitlines()
+                               if line.strip())
         records.sort(key=lambda r: int(r["__position"]))
         return records[:limit]
 
 
+def _as_uri(path: str) -> str:
+    if "://" in path:
+        return path
+    if path.startswith("file:"):
+        return "file://" + path[len("file:"):]
+    return "file://" + os.path.abspath(path)
+
+
 def _transport(options: dict[str, str]):
     kind = options.get("transport", "http")
     if kind == "http":
