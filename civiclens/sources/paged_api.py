@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import urllib.parse
 import urllib.request
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
@@ -30,6 +32,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from civiclens.sources.files import cast_text
 
 
+# The functions below run in Python workers; ship them with the job by value so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 class PagePartition(InputPartition):
     def __init__(self, page: int):
         super().__init__(page)

@@ -1,73 +1,120 @@
 """Streaming merge of arriving 311 case versions.
 
-Each micro-batch is reduced to its newest version per case and compared with
-the current-state table.  Cases whose version moved forward replace their
-state row, and their monthly count moves from the old version's month and
-service name to the new one (-1 / +1), so late rows and revisions land in
-the month they belong to, however old, and no month is ever closed.
-
-State and counts are committed together as one version.  Deltas are taken
-against the committed state, so a replayed batch finds nothing newer and
-changes nothing.
+The current version of every case lives in Spark's state store, keyed by
+case id (``applyInPandasWithState``).  For each micro-batch a case emits
+rows only when its version moves forward: the new version with
+``change = +1`` and the version it replaces with ``change = -1``.  A late,
+older version changes nothing.  State is checkpointed with the stream, so a
+restart resumes from the last committed batch.
+
+Each batch's changes are written to a log partition named by batch id
+(rewriting that partition on replay is idempotent), and the monthly counts
+take the batch's +1/-1 deltas per service name and month, guarded by a
+per-batch marker so a replayed batch is applied once.  Work per batch is
+proportional to the batch, not to the table.  The current-state table is the
+newest logged version per case.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType)
 
 from civiclens.operators import current_versions
 from civiclens.schemas import SERVICE_REQUESTS
+from civiclens.sources import fs
 from civiclens.sources.served import commit_parts, read_part
 from civiclens.sources.tables import stream_table
 
+# The functions below run in Python workers; ship them with the job by value so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 COUNTS_SCHEMA = StructType([StructField("service_name", StringType()),
                             StructField("year", IntegerType()), StructField("month", IntegerType()),
                             StructField("cases", LongType())])
 
+CHANGE_SCHEMA = StructType(SERVICE_REQUESTS.fields + [StructField("change", LongType())])
+
 UPSERT_COLUMNS = ["service_request_id", "updated_datetime", "status_description",
                   "requested_datetime", "service_name"]
 
 _COLS = SERVICE_REQUESTS.fieldNames()
+_UPDATED = _COLS.index("updated_datetime")
 
 
-def _version_key(alias: str):
-    return F.struct(F.col(f"{alias}.updated_datetime"), *[F.col(f"{alias}.{c}") for c in _COLS])
-
-
-def _month_keys(alias: str, sign: int) -> DataFrame:
-    ts = F.col(f"{alias}.requested_datetime")
-    return [F.col(f"{alias}.service_name").alias("service_name"),
-            F.year(ts).cast("int").alias("year"), F.month(ts).cast("int").alias("month"),
-            F.lit(sign).cast("long").alias("cases")]
-
-
-def merge_request_batch(batch: DataFrame, root: str) -> int:
-    """Merge one batch of case rows into the state and counts at ``root``."""
-    spark = batch.sparkSession
-    state = read_part(spark, root, "state", SERVICE_REQUESTS)
-    counts = read_part(spark, root, "counts", COUNTS_SCHEMA)
-    best = current_versions(batch.select(*_COLS), "service_request_id", "updated_datetime")
-    joined = best.alias("n").join(state.alias("o"), F.col("n.service_request_id")
-                                  == F.col("o.service_request_id"), "left")
-    moved = joined.where(F.col("o.service_request_id").isNull()
-                         | (_version_key("n") > _version_key("o"))).persist()
-    new_rows = moved.select(*[F.col(f"n.{c}").alias(c) for c in _COLS])
-    deltas = (moved.where(F.col("n.requested_datetime").isNotNull()).select(*_month_keys("n", 1))
-              .unionByName(moved.where(F.col("o.service_request_id").isNotNull()
-                                       & F.col("o.requested_datetime").isNotNull())
-                           .select(*_month_keys("o", -1))))
-    keys = ["service_name", "year", "month"]
-    new_counts = (counts.unionByName(deltas).groupBy(*keys)
-                  .agg(F.sum("cases").cast("long").alias("cases")).where(F.col("cases") != 0))
-    new_state = (state.join(new_rows.select("service_request_id"), "service_request_id",
-                            "left_anti").unionByName(new_rows))
+def _value(v):
+    if v is None or (not isinstance(v, str) and pd.isna(v)):
+        return (0,)
+    return (1, v)
+
+
+def version_order(row: tuple) -> tuple:
+    """Sort key of a case version: update time, then the whole row column by
+    column, missing values lowest (text compares by code point, which is the
+    byte order of UTF-8)."""
+    return (_value(row[_UPDATED]), *[_value(v) for v in row])
+
+
+def _normal(row: tuple) -> tuple:
+    return tuple(None if (v is not None and not isinstance(v, str) and pd.isna(v)) else v
+                 for v in row)
+
+
+def advance_case(key: tuple, batches: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the newest version of one case; emit +1/-1 rows when it moves."""
+    best = None
+    for pdf in batches:
+        for row in pdf[_COLS].itertuples(index=False, name=None):
+            row = _normal(row)
+            if best is None or version_order(row) > version_order(best):
+                best = row
+    previous = _normal(tuple(state.get)) if state.exists else None
+    if best is None or (previous is not None and version_order(best) <= version_order(previous)):
+        return
+    state.update(best)
+    out = [(*best, 1)] + ([(*previous, -1)] if previous is not None else [])
+    yield pd.DataFrame(out, columns=[*_COLS, "change"])
+
+
+def case_changes(stream: DataFrame) -> DataFrame:
+    """Streaming +1/-1 version changes per case (stateful, keyed by case id)."""
+    return stream.select(*_COLS).groupBy("service_request_id").applyInPandasWithState(
+        advance_case, CHANGE_SCHEMA, SERVICE_REQUESTS, "update", GroupStateTimeout.NoTimeout)
+
+
+def apply_changes(changes: DataFrame, batch_id: int, root: str) -> None:
+    """Write one batch of changes to the log and its deltas to the counts."""
+    spark = changes.sparkSession
+    changes = changes.persist()
     try:
-        return commit_parts(spark, root, {"state": new_state, "counts": new_counts})
+        (changes.where(F.col("change") > 0).drop("change").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(f"{root}/changes"))
+        marker = f"{root}/counted/{batch_id}"
+        if fs.exists(spark, marker):
+            return
+        ts = F.col("requested_datetime")
+        deltas = (changes.where(ts.isNotNull())
+                  .select("service_name", F.year(ts).cast("int").alias("year"),
+                          F.month(ts).cast("int").alias("month"), F.col("change").alias("cases")))
+        counts = read_part(spark, f"{root}/counts", "data", COUNTS_SCHEMA)
+        keys = ["service_name", "year", "month"]
+        merged = (counts.unionByName(deltas).groupBy(*keys)
+                  .agg(F.sum("cases").cast("long").alias("cases")).where(F.col("cases") != 0))
+        commit_parts(spark, f"{root}/counts", {"data": merged})
+        fs.write_text(spark, marker, str(batch_id))
     finally:
-        moved.unpersist()
+        changes.unpersist()
 
 
 def start_request_stream(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
@@ -75,15 +122,19 @@ def start_request_stream(spark: SparkSession, source_dir: str, root: str, checkp
     """Stream the case files landing in ``source_dir`` into the tables at
     ``root`` until every available file is processed."""
     stream = stream_table(spark, source_dir, "service_requests", max_files_per_trigger)
-    return (stream.writeStream.foreachBatch(lambda df, _: merge_request_batch(df, root))
+    return (case_changes(stream).writeStream.outputMode("update")
+            .foreachBatch(lambda df, batch_id: apply_changes(df, batch_id, root))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
-    """The current version of every case merged so far."""
-    return read_part(spark, root, "state", SERVICE_REQUESTS).select(*UPSERT_COLUMNS)
+    """The current version of every case merged so far (newest logged version)."""
+    if not fs.exists(spark, f"{root}/changes"):
+        return spark.createDataFrame([], SERVICE_REQUESTS).select(*UPSERT_COLUMNS)
+    log = spark.read.schema(SERVICE_REQUESTS).parquet(f"{root}/changes")
+    return current_versions(log, "service_request_id", "updated_datetime").select(*UPSERT_COLUMNS)
 
 
 def monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Cases per service name and month of the merged current versions."""
-    return read_part(spark, root, "counts", COUNTS_SCHEMA)
+    return read_part(spark, f"{root}/counts", "data", COUNTS_SCHEMA)

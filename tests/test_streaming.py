@@ -60,7 +60,7 @@ def test_upsert_and_counts_match_whole_table_in_any_batches(spark, scratch):
         land(src, "service_requests", i, SERVICE_REQUESTS, rows)
     root, ckpt = os.path.join(scratch, "tables"), os.path.join(scratch, "ckpt")
     requests.start_request_stream(spark, src, root, ckpt, max_files_per_trigger=1).awaitTermination()
-    assert len(committed_versions(spark, root)) == 3
+    assert len(committed_versions(spark, f"{root}/counts")) == 3
     cur = expected(spark)
     assert sorted_rows(requests.current_state(spark, root)) == sorted_rows(
         cur.select(*requests.UPSERT_COLUMNS))
@@ -76,15 +76,18 @@ def test_restart_resumes_and_replayed_batch_changes_nothing(spark, scratch):
         land(src, "service_requests", i, SERVICE_REQUESTS, BATCHES[i])
     requests.start_request_stream(spark, src, root, ckpt, max_files_per_trigger=1).awaitTermination()
     before = sorted_rows(requests.monthly_counts(spark, root))
-    # replay the last batch, as after a stop between commit and checkpoint
-    requests.merge_request_batch(table(spark, "service_requests", BATCHES[2]), root)
+    # replay the last batch's changes, as after a stop between the write and the checkpoint
+    last = len(BATCHES) - 1
+    replay = spark.createDataFrame([(*[r.get(c) for c in requests.SERVICE_REQUESTS.fieldNames()], 1)
+                                    for r in BATCHES[2]], requests.CHANGE_SCHEMA)
+    requests.apply_changes(replay, last, root)
     assert sorted_rows(requests.monthly_counts(spark, root)) == before
     assert sorted_rows(requests.current_state(spark, root)) == sorted_rows(
         expected(spark).select(*requests.UPSERT_COLUMNS))
     # nothing new: no batch runs and no version is added
-    n = len(committed_versions(spark, root))
+    n = len(committed_versions(spark, f"{root}/counts"))
     requests.start_request_stream(spark, src, root, ckpt).awaitTermination()
-    assert len(committed_versions(spark, root)) == n
+    assert len(committed_versions(spark, f"{root}/counts")) == n
 
 
 def test_group_anchors_ignore_repeated_rows(spark, scratch):
