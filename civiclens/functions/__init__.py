@@ -7,7 +7,8 @@ Python round trip per row.
 from civiclens.functions.dates import (ap_date, ap_date_range, ap_datetime, ap_time, at_time,
                                        days_between, fallback_month_end, hours_between,
                                        long_date, long_datetime, month_label, news_month,
-                                       parse_period, parse_timestamp, prev_month_end, round_tenths, ts_literal)
+                                       parse_period, parse_timestamp, prev_month_end, round_tenths,
+                                       seconds_between, ts_literal)
 from civiclens.functions.geo import point_latitude, point_longitude
 from civiclens.functions.numbers import (cost_label, cost_value, is_plain_decimal,
                                          plain_decimal)
@@ -19,6 +20,6 @@ __all__ = [
     "cost_label", "cost_value", "days_between", "fallback_month_end", "hours_between",
     "is_plain_decimal", "long_date", "long_datetime", "month_label", "news_month",
     "parse_period", "parse_timestamp", "plain_decimal", "point_latitude", "point_longitude", "prev_month_end",
-    "round_tenths", "sentence_case", "street_label", "strip_space", "title_case",
+    "round_tenths", "seconds_between", "sentence_case", "street_label", "strip_space", "title_case",
     "ts_literal",
 ]

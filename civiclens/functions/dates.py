@@ -54,14 +54,26 @@ def round_tenths(x: Column) -> Column:
     return F.rint(x * 10.0) / 10.0 + F.lit(0.0)
 
 
+def seconds_between(end: Column, ts: Column) -> Column:
+    """Wall-clock seconds from ``ts`` to ``end`` (negative when ``ts`` is later).
+
+    Zoneless timestamps subtract to an exact day-time interval with no time
+    zone involved, so a time in a daylight-saving gap of the session zone is
+    not shifted (``timestamp_diff`` would shift it).
+    """
+    iv = end - ts
+    return (F.extract(F.lit("DAY"), iv) * 86400 + F.extract(F.lit("HOUR"), iv) * 3600
+            + F.extract(F.lit("MINUTE"), iv) * 60 + F.extract(F.lit("SECOND"), iv)).cast("double")
+
+
 def hours_between(end: Column, ts: Column) -> Column:
     """Hours from ``ts`` to ``end`` (negative when ``ts`` is later)."""
-    return F.timestamp_diff("MICROSECOND", ts, end) / 1e6 / 3600.0
+    return seconds_between(end, ts) / 3600.0
 
 
 def days_between(end: Column, ts: Column) -> Column:
     """Days from ``ts`` to ``end`` (negative when ``ts`` is later)."""
-    return F.timestamp_diff("MICROSECOND", ts, end) / 1e6 / 86400.0
+    return seconds_between(end, ts) / 86400.0
 
 
 def month_label(month_num: Column) -> Column:

@@ -157,3 +157,16 @@ def test_parse_period(spark, value, expected):
 ])
 def test_fallback_month_end(spark, as_of, expected):
     assert one(spark, fallback_month_end, as_of, "v date") == expected
+
+
+def test_elapsed_time_ignores_session_daylight_saving(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        # 02:57 on 2019-03-10 does not exist on Los Angeles clocks; wall-clock math must not shift it
+        df = spark.createDataFrame([(dt.datetime(2019, 3, 10, 2, 57, 53), dt.datetime(2019, 3, 12, 2, 29, 18))],
+                                   "r timestamp_ntz, c timestamp_ntz")
+        got = df.select(hours_between(F.col("c"), F.col("r"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == pytest.approx(47 + 31 / 60 + 25 / 3600)
