@@ -196,6 +196,14 @@ def permit_cost_summary(spark: SparkSession, d: str) -> DataFrame:
     return summaries.permit_cost_summary(load(spark, d, "permits"))
 
 
+def permit_processing_times(spark: SparkSession, d: str) -> DataFrame:
+    return summaries.permit_processing_times(load(spark, d, "permits"))
+
+
+def incident_report_delays(spark: SparkSession, d: str) -> DataFrame:
+    return summaries.incident_report_delays(load(spark, d, "incidents"))
+
+
 def service_conditional_summary(spark: SparkSession, d: str) -> DataFrame:
     return summaries.service_conditional_summary(_cur(spark, d))
 

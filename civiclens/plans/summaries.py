@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclens import presets
-from civiclens.functions import cost_value, hours_between, strip_space, ts_literal
+from civiclens.functions import cost_value, days_between, hours_between, strip_space, ts_literal
 from civiclens.functions.numbers import PLAIN_DECIMAL
 from civiclens.operators import (category_breakdown as _breakdown, distinct_by_key,
                                  monthly_counts, period_counts as _period_counts,
@@ -89,6 +89,36 @@ def permit_cost_summary(permits: DataFrame) -> DataFrame:
           F.avg(cost).alias("mean_cost"))
 
 
+def permit_processing_times(permits: DataFrame) -> DataFrame:
+    """Days from filing to issue, and from issue to completion, per permit type
+    and issue month (issued permits, each record once)."""
+    rows = distinct_by_key(permits.where(F.col("issued_date").isNotNull())
+                           .select("record_id", "permit_type_definition", "filed_date",
+                                   "issued_date", "completed_date"), "record_id")
+    to_issue = days_between(F.col("issued_date"), F.col("filed_date"))
+    to_complete = days_between(F.col("completed_date"), F.col("issued_date"))
+    return rows.groupBy(
+        F.col("permit_type_definition").alias("permit_type"),
+        F.trunc("issued_date", "month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("permits"), F.avg(to_issue).alias("mean_days_to_issue"),
+          F.count("completed_date").alias("completed"),
+          F.avg(to_complete).alias("mean_days_to_complete"))
+
+
+def incident_report_delays(incidents: DataFrame, late_days: int = 30) -> DataFrame:
+    """How long reports lag the incidents they describe, per category and
+    incident month: mean and longest delay in days, and reports filed more
+    than ``late_days`` days after the incident (rows that arrive late)."""
+    rows = distinct_by_key(incidents.select("row_id", "incident_category", "incident_date",
+                                            "incident_datetime", "report_datetime"), "row_id")
+    delay = days_between(F.col("report_datetime"), F.col("incident_datetime"))
+    return rows.groupBy(
+        "incident_category", F.trunc("incident_date", "month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("rows"), F.avg(delay).alias("mean_days_to_report"),
+          F.max(delay).alias("max_days_to_report"),
+          F.count_if(delay > late_days).alias("late_reports"))
+
+
 def service_conditional_summary(current: DataFrame) -> DataFrame:
     """Cases, closed cases and mean hours to close per service name and month."""
     rows = current.where(F.col("requested_datetime").isNotNull())

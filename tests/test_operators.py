@@ -226,3 +226,17 @@ def test_deep_page_matches_top_k_page(spark, sf001):
             [tuple(r) for r in shallow.orderBy("position").collect()]
     finally:
         summaries.TOP_K_ROWS = old
+
+
+def test_request_tooltip_escapes_markup_and_colours_status(spark):
+    from civiclens.plans.labels import request_tooltip
+    # made-up feed row whose text carries markup that must not reach the page as HTML
+    df = spark.createDataFrame(
+        [("Closed", "<script>x</script>", "1 MAIN ST", "mission", "Jan. 2, 2025, noon"),
+         ("Open", "Tom & Jerry's", None, None, None)],
+        "status string, service_details string, address string, neighborhood string, "
+        "reported_datetime string")
+    closed, opened = [r[0] for r in df.select(request_tooltip(df)).collect()]
+    assert "&lt;script&gt;x&lt;/script&gt;" in closed and "<script>" not in closed
+    assert 'color:#4a4">Closed' in closed and "1 Main St" in closed and "Mission" in closed
+    assert 'color:#d44">Open' in opened and "Tom &amp; Jerry&#39;s" in opened
