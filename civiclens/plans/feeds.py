@@ -22,7 +22,8 @@ from civiclens.functions import (ap_date, ap_date_range, ap_datetime, at_time, c
                                  long_datetime, round_tenths, sentence_case, street_label,
                                  title_case)
 from civiclens.operators import (alias_filter, category_frame, clamp_future_anchor,
-                                 distinct_by_key, tag_categories, with_point_coordinates,
+                                 conditional_default, distinct_by_key, fill_defaults,
+                                 latest_anchor, tag_categories, with_point_coordinates,
                                  with_text_coordinates)
 
 _DAY = 86400
@@ -62,8 +63,7 @@ def request_windows(tagged: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
                     categories: list[str] | None = None) -> DataFrame:
     """``[A 00:00, A+1 day)`` with end point ``A 23:59:59``; without an anchor,
     ``[as_of-2 days, as_of)`` with end point ``as_of-1 day 23:59:59``."""
-    anchors = tagged.groupBy("category").agg(F.max("requested_datetime").cast("date")
-                                             .alias("anchor_date"))
+    anchors = latest_anchor(tagged, "requested_datetime", ["category"])
     a, d = F.col("anchor_date"), F.lit(as_of)
     anchored = {"first_day": a, "last_day": a, "win_start": at_time(a),
                 "win_last": _end_of_day(a), "end_point": at_time(a, _DAY - 1)}
@@ -100,23 +100,23 @@ def _request_feed_base(current: DataFrame, as_of: dt.date) -> tuple[DataFrame, D
 def service_request_feed(current: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """The 13 display columns of the 311 map feed, per category and case."""
     rows, _ = _request_feed_base(current, as_of)
-    na = F.lit("N/A")
-    details = F.coalesce(F.col("service_details"), F.lit(""))
-    details = F.when(F.col("service_name").isin("Encampment", "Encampments") & (details == ""),
-                     F.lit("Encampment reported")).otherwise(details)
+    rows = fill_defaults(rows, {"neighborhoods_sffind_boundaries": "N/A", "supervisor_district": "N/A",
+                                "service_name": "N/A", "source": "N/A", "agency_responsible": "N/A",
+                                "service_subtype": "", "service_details": ""})
+    encampment = F.col("service_name").isin("Encampment", "Encampments")
+    rows = rows.withColumn("service_details", conditional_default(
+        F.col("service_details"), encampment, "Encampment reported"))
     return rows.select(
         "category", "service_request_id", "latitude", "longitude",
         F.col("status_description").alias("status"),
         street_label(F.col("address")).alias("address"),
         ap_datetime(F.col("requested_datetime")).alias("reported_datetime"),
         "hours_ago",
-        title_case(F.coalesce(F.col("neighborhoods_sffind_boundaries"), na)).alias("neighborhood"),
-        F.coalesce(F.col("supervisor_district"), na).alias("district"),
-        F.coalesce(F.col("service_name"), na).alias("service_name"),
-        sentence_case(F.coalesce(F.col("service_subtype"), F.lit(""))).alias("service_subtype"),
-        sentence_case(details).alias("service_details"),
-        F.coalesce(F.col("source"), na).alias("source"),
-        F.coalesce(F.col("agency_responsible"), na).alias("agency_responsible"))
+        title_case(F.col("neighborhoods_sffind_boundaries")).alias("neighborhood"),
+        F.col("supervisor_district").alias("district"), "service_name",
+        sentence_case(F.col("service_subtype")).alias("service_subtype"),
+        sentence_case(F.col("service_details")).alias("service_details"),
+        "source", "agency_responsible")
 
 
 # --- incidents: the trailing eight dates per crime group ----------------------------------
@@ -125,8 +125,7 @@ def incident_windows(tagged: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF)
     """``incident_date`` from ``A-7`` through ``A`` with end point ``A 00:00``;
     without an anchor, ``as_of-7`` through ``as_of`` with end point
     ``as_of 23:59:59``."""
-    anchors = tagged.groupBy("category").agg(F.max("incident_date").cast("date")
-                                             .alias("anchor_date"))
+    anchors = latest_anchor(tagged, "incident_date", ["category"])
     a, d = F.col("anchor_date"), F.lit(as_of)
     anchored = {"first_day": F.date_sub(a, 7), "last_day": a,
                 "win_start": at_time(F.date_sub(a, 7)), "win_last": at_time(a),
@@ -210,8 +209,7 @@ def permit_events(permits: DataFrame) -> DataFrame:
 
 
 def permit_windows(events: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
-    anchors = events.groupBy("category").agg(F.max("event_datetime").cast("date")
-                                             .alias("anchor_date"))
+    anchors = latest_anchor(events, "event_datetime", ["category"])
     return _week_windows(anchors, list(presets.PERMIT_MILESTONES), as_of)
 
 

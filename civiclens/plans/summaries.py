@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from civiclens import presets
 from civiclens.functions import cost_value, days_between, hours_between, strip_space, ts_literal
 from civiclens.functions.numbers import PLAIN_DECIMAL
-from civiclens.operators import (category_breakdown as _breakdown, distinct_by_key,
+from civiclens.operators import (category_breakdown as _breakdown, conditional_summary,
+                                 distinct_by_key, grouped_summary,
                                  monthly_counts, period_counts as _period_counts,
                                  quality_report as _quality, tag_categories, union_reports,
                                  validation_report as _validation)
@@ -80,13 +81,13 @@ def permit_cost_summary(permits: DataFrame) -> DataFrame:
     rows = distinct_by_key(permits.where(F.col("issued_date").isNotNull())
                            .select("record_id", "neighborhoods_analysis_boundaries",
                                    "issued_date", "estimated_cost"), "record_id")
-    cost = cost_value(F.col("estimated_cost"))
-    return rows.groupBy(
-        F.col("neighborhoods_analysis_boundaries").alias("neighborhood"),
-        F.trunc("issued_date", "month").alias("month")
-    ).agg(F.count(F.lit(1)).alias("permits"),
-          F.coalesce(F.sum(cost), F.lit(0.0)).alias("total_cost"),
-          F.avg(cost).alias("mean_cost"))
+    rows = rows.withColumn("cost", cost_value(F.col("estimated_cost")))
+    keys = [F.col("neighborhoods_analysis_boundaries").alias("neighborhood"),
+            F.trunc("issued_date", "month").alias("month")]
+    out = grouped_summary(rows, keys, sums=["cost"], means=["cost"])
+    return out.select("neighborhood", "month", F.col("rows").alias("permits"),
+                      F.col("total_cost").cast("double").alias("total_cost"),
+                      F.col("mean_cost"))
 
 
 def permit_processing_times(permits: DataFrame) -> DataFrame:
@@ -125,12 +126,12 @@ def service_conditional_summary(current: DataFrame) -> DataFrame:
     closed = F.upper(strip_space(F.col("status_description"))) == "CLOSED"
     hours = F.when(F.col("closed_date").isNotNull(),
                    hours_between(F.col("closed_date"), F.col("requested_datetime")))
-    return rows.groupBy(
-        "service_name", F.trunc("requested_datetime", "month").alias("month")
-    ).agg(F.count(F.lit(1)).alias("cases"),
-          F.count_if(F.coalesce(closed, F.lit(False))).alias("closed"),
-          F.count("closed_date").alias("with_close_time"),
-          F.avg(hours).alias("mean_hours_to_close"))
+    keys = ["service_name", F.trunc("requested_datetime", "month").alias("month")]
+    out = conditional_summary(rows, keys, hours, closed)
+    return out.select("service_name", "month", F.col("rows").alias("cases"),
+                      F.col("matching").alias("closed"),
+                      F.col("with_value").alias("with_close_time"),
+                      F.col("mean_value").alias("mean_hours_to_close"))
 
 
 def clock_window_counts(current: DataFrame, as_of: dt.datetime = DEFAULT_CLOCK) -> DataFrame:
