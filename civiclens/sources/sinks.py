@@ -9,25 +9,28 @@ from civiclens.sources import fs
 
 
 def csv_sink(df: DataFrame, path: str, order: list[str | Column] | None = None,
-             single_file: bool = False) -> None:
+             single_file: bool = False, mode: str = "errorifexists") -> None:
     """UTF-8 CSV with a header, ISO dates, quotes doubled and padding kept.
 
     ``single_file`` is for small chart tables only; large outputs keep one
     file per partition.  ``order`` sorts across files (range partitioning).
+    An existing ``path`` is an error unless ``mode="overwrite"`` is asked for.
     """
     out = df.orderBy(*order) if order else df
     if single_file:
         out = out.coalesce(1)
-    (out.write.mode("overwrite")
+    (out.write.mode(mode)
      .option("header", True).option("escape", '"').option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss")
      .csv(path))
 
 
-def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as Parquet."""
-    writer = df.write.mode("overwrite")
+def parquet_sink(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                 mode: str = "errorifexists") -> None:
+    """Write ``df`` as Parquet; an existing ``path`` is an error unless
+    ``mode="overwrite"`` is asked for."""
+    writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -1,5 +1,7 @@
 """Column functions on small hand-built rows, including awkward values."""
 
+# Records built in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

@@ -1,5 +1,7 @@
 """Writers and served tables: reruns, empty categories, archive versions, refresh."""
 
+# Records built in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

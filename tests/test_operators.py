@@ -1,5 +1,7 @@
 """Operators and job rules on small hand-built tables (edge cases included)."""
 
+# Records built in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt

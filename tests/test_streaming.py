@@ -1,5 +1,7 @@
 """Streaming jobs over files that land in several batches, with restarts."""
 
+# Records built in these tests are made up for the tests.
+
 from __future__ import annotations
 
 import datetime as dt
