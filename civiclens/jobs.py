@@ -161,6 +161,7 @@ def incident_display_datetimes(spark: SparkSession, d: str) -> DataFrame:
 # --- summaries ------------------------------------------------------------------------------
 
 def service_request_current(spark: SparkSession, d: str) -> DataFrame:
+    """The current version of every 311 case: revisions and repeated reads collapse to one row."""
     return _cur(spark, d)
 
 
@@ -295,11 +296,13 @@ def _land_and_stream(spark: SparkSession, d: str, name: str) -> str:
 
 
 def housing_incremental_refresh(spark: SparkSession, d: str) -> DataFrame:
+    """Land every housing version, then rebuild outputs from the newest one only."""
     root = _land_and_stream(spark, d, "housing_incremental_refresh")
     return snapshot_stream.refresh_progress(spark, root, HOUSING_SOURCES)
 
 
 def housing_snapshot_stream(spark: SparkSession, d: str) -> DataFrame:
+    """Process housing versions as a stream; report each version and whether it was superseded."""
     root = _land_and_stream(spark, d, "housing_snapshot_stream")
     return snapshot_stream.processed_versions(spark, root, HOUSING_SOURCES)
 
@@ -307,19 +310,23 @@ def housing_snapshot_stream(spark: SparkSession, d: str) -> DataFrame:
 # --- ingest and streams ---------------------------------------------------------------------
 
 def service_request_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Upsert 311 rows into a new served table, quarantining rows without a request time."""
     return ingest.ingest_service_requests(load(spark, d, "service_requests"),
                                           run_folder(spark, "service_request_ingest"))
 
 
 def incident_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Merge incident rows into a new served table keyed by row id."""
     return ingest.ingest_incidents(load(spark, d, "incidents"), run_folder(spark, "incident_ingest"))
 
 
 def permit_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Merge permits, with parsed point and numeric cost, into a new served table."""
     return ingest.ingest_permits(load(spark, d, "permits"), run_folder(spark, "permit_ingest"))
 
 
 def business_ingest(spark: SparkSession, d: str) -> DataFrame:
+    """Merge business locations, with parsed point, into a new served table."""
     return ingest.ingest_businesses(load(spark, d, "businesses"),
                                     run_folder(spark, "business_ingest"))
 
@@ -332,16 +339,19 @@ def _request_stream(spark: SparkSession, d: str, name: str) -> str:
 
 
 def service_request_stream_upsert(spark: SparkSession, d: str) -> DataFrame:
+    """Stream 311 rows into the current-state table."""
     return request_stream.current_state(spark, _request_stream(spark, d,
                                                                "service_request_stream_upsert"))
 
 
 def service_request_stream_monthly_counts(spark: SparkSession, d: str) -> DataFrame:
+    """Stream 311 rows into monthly counts per service name that follow revisions."""
     return request_stream.monthly_counts(
         spark, _request_stream(spark, d, "service_request_stream_monthly_counts"))
 
 
 def incident_stream_group_anchors(spark: SparkSession, d: str) -> DataFrame:
+    """Stream incident rows into each crime group's newest date and distinct row count."""
     root = run_folder(spark, "incident_stream_group_anchors")
     anchor_stream.start_anchor_stream(spark, d, f"{root}/tables",
                                       f"{root}/checkpoint").awaitTermination()
