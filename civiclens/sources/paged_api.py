@@ -13,7 +13,8 @@ Transports:
   * ``http``  - SoQL requests to ``<endpoint>?$select=..&$where=..&$order=..``
   * ``files`` - recorded pages, ``<endpoint>/page=<k>/*.json`` (JSON lines)
     plus ``<endpoint>/count.json``, on any file system ``pyarrow.fs`` reads,
-    for replays without a server.
+    for replays without a server;
+  * ``package.module:ClassName`` - a transport of your own.
 """
 
 from __future__ import annotations
@@ -106,11 +107,18 @@ def _as_uri(path: str) -> str:
 
 
 def _transport(options: dict[str, str]):
+    """``http``, ``files``, or ``package.module:ClassName`` for a transport of
+    your own (a class taking the options, with ``count()`` and
+    ``page(columns, offset, limit)``), importable on the executors."""
     kind = options.get("transport", "http")
     if kind == "http":
         return _HttpTransport(options)
     if kind == "files":
         return _FileTransport(options)
+    if ":" in kind:
+        import importlib
+        module, cls = kind.split(":", 1)
+        return getattr(importlib.import_module(module), cls)(options)
     raise ValueError(f"unknown transport {kind!r}")
 
 

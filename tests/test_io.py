@@ -183,3 +183,35 @@ def test_nightly_refresh_fails_loudly_and_keeps_state(spark, data_root, scratch)
     with pytest.raises(ValueError):
         nightly_refresh(spark, broken, out)
     assert not os.path.exists(os.path.join(out, "source_state"))
+
+
+def test_portal_reader_plans_one_partition_per_page_and_plugs_transports():
+    from civiclens.sources.paged_api import PortalReader, _FileTransport, _transport
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    class Pages:
+        """A made-up portal of 2,501 rows served in pages."""
+
+        def __init__(self, options):
+            self.rows = [{"service_request_id": str(i), "service_name": "Noise"} for i in range(2501)]
+
+        def count(self):
+            return len(self.rows)
+
+        def page(self, columns, offset, limit):
+            return self.rows[offset:offset + limit]
+
+    import sys
+    import types
+    module = types.ModuleType("portal_fixture")
+    module.Pages = Pages
+    sys.modules["portal_fixture"] = module
+    options = {"transport": "portal_fixture:Pages", "page_size": "1000", "endpoint": "x"}
+    schema = StructType([StructField("service_request_id", StringType()),
+                         StructField("service_name", StringType())])
+    reader = PortalReader(options, schema)
+    parts = reader.partitions()
+    assert [p.page for p in parts] == [0, 1, 2]
+    rows = [r for p in parts for r in reader.read(p)]
+    assert len(rows) == 2501 and rows[-1] == ("2500", "Noise")
+    assert isinstance(_transport({"transport": "files", "endpoint": "/tmp"}), _FileTransport)
