@@ -107,6 +107,13 @@ def test_snapshot_refresh_uses_newest_and_ignores_late_older_version(spark, scra
     log = {r.snapshot: r.superseded for r in
            snapshots.processed_versions(spark, root, ["metro_inventory"]).collect()}
     assert log == {"20250101T000000Z": True, "20250201T000000Z": False}
+    # a revised, newer version replaces the outputs
+    snapshot_archive(_metro_version(spark, "20250301T000000Z", 3.0), landing)
+    run()
+    out = snapshots.housing_output(spark, root, "metro_inventory", out.schema)
+    assert {r.value for r in out.where(F.col("metric") == "median_listing_price").collect()} == {3.0}
+    progress = [tuple(r) for r in snapshots.refresh_progress(spark, root, ["metro_inventory"]).collect()]
+    assert progress == [("metro_inventory", "20250301T000000Z", 8)]
 
 
 def test_csv_round_trip_keeps_values(spark, scratch):
