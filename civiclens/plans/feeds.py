@@ -194,18 +194,11 @@ def _week_windows(anchors: DataFrame, categories: list[str], as_of: dt.date) ->
 
 
 def permit_events(permits: DataFrame) -> DataFrame:
-    """One row per permit and milestone date that is set (category = milestone)."""
-    dates = list(presets.PERMIT_MILESTONES.values())
-    labels = F.create_map(*[F.lit(x) for kv in presets.PERMIT_MILESTONES.items()
-                            for x in reversed(kv)])
-    ids = [c for c in permits.columns if c not in dates]
-    long = permits.withColumn("__issued", F.col(dates[0])).withColumn("__completed",
-                                                                        F.col(dates[1]))
-    long = long.unpivot([*ids, "__issued", "__completed"], dates, "__milestone", "event_datetime")
-    return (long.where(F.col("event_datetime").isNotNull())
-            .withColumn("category", labels[F.col("__milestone")])
-            .withColumnsRenamed({"__issued": dates[0], "__completed": dates[1]})
-            .drop("__milestone"))
+    """One row per permit and milestone date that is set: ``category`` is the
+    milestone and ``event_datetime`` its date (one scan, two rows per permit)."""
+    pairs = F.array(*[F.struct(F.lit(name).alias("category"), F.col(col).alias("event_datetime"))
+                      for name, col in presets.PERMIT_MILESTONES.items()])
+    return permits.select("*", F.inline(pairs)).where(F.col("event_datetime").isNotNull())
 
 
 def permit_windows(events: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:

@@ -23,6 +23,7 @@ from civiclens.operators import (alias_filter, category_frame, clamp_future_anch
                                  complete_month_end, distinct_by_key, recency_rank,
                                  scalar_anchor, tag_categories, trailing_years_start,
                                  year_count_matrix)
+from civiclens.plans.feeds import permit_events
 
 
 def _as_of(as_of: dt.date) -> Column:
@@ -126,12 +127,9 @@ def permit_trends(permits: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
     dates = list(presets.PERMIT_MILESTONES.values())
     in_window = [(F.col(d) >= lo) & (F.col(d) <= hi) for d in dates]
     rows = permits.where(in_window[0] | in_window[1]).select("record_id", *dates)
-    rows = distinct_by_key(rows, "record_id")
-    events = rows.unpivot(["record_id"], dates, "__milestone", "event_date")
-    labels = F.create_map(*[F.lit(x) for kv in presets.PERMIT_MILESTONES.items()
-                            for x in reversed(kv)])
-    events = (events.withColumn("category", labels[F.col("__milestone")])
-              .where((F.col("event_date") >= lo) & (F.col("event_date") <= hi)))
+    events = permit_events(distinct_by_key(rows, "record_id")).withColumnRenamed(
+        "event_datetime", "event_date")
+    events = events.where((F.col("event_date") >= lo) & (F.col("event_date") <= hi))
     return _matrix(events, "event_date", list(presets.PERMIT_MILESTONES),
                    presets.years_through(start, as_of))
 
