@@ -1,4 +1,4 @@
-"""Run the daily refresh: ``python -m civiclens <tables folder> <output folder> [as_of]``.
+"""Run the daily refresh: ``python -m civiclens <tables> <output> [as_of] [--publish <folder>]``.
 
 Writes every trend, feed and housing output under the output folder, then
 the updated source state, and prints one line per output with its row
@@ -22,9 +22,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output", help="folder for the outputs (must not exist yet)")
     parser.add_argument("as_of", nargs="?", default=presets.DEFAULT_AS_OF.isoformat(),
                         help="report date, YYYY-MM-DD")
+    parser.add_argument("--publish", default=None,
+                        help="folder kept across runs for the per-category outputs")
     args = parser.parse_args(argv)
     spark = build_session()
-    summary = nightly_refresh(spark, args.tables, args.output, dt.date.fromisoformat(args.as_of))
+    summary = nightly_refresh(spark, args.tables, args.output, dt.date.fromisoformat(args.as_of),
+                              publish_root=args.publish)
     for row in summary.collect():
         print(f"{row.output}\t{row.rows}")
 

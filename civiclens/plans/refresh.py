@@ -29,8 +29,16 @@ PANEL_SCHEMA = StructType([StructField("date", DateType()), StructField("county"
 
 
 def nightly_refresh(spark: SparkSession, base_dir: str, out_root: str,
-                    as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
-    """Write every output under ``out_root``; return ``output, rows`` per output."""
+                    as_of: dt.date = presets.DEFAULT_AS_OF,
+                    publish_root: str | None = None) -> DataFrame:
+    """Write every output under ``out_root``; return ``output, rows`` per output.
+
+    Per-category outputs (trend matrices, feeds, metric series) go to
+    ``publish_root`` (default ``out_root``), a folder kept from day to day:
+    each run replaces the categories that have rows and leaves the last
+    output of an empty one.  Everything else is written under ``out_root``,
+    which must not exist yet.
+    """
     shared_root(spark)  # checkpoints below need the shared folder
     current_path = f"{out_root}/current_requests"
     parquet_sink(load_current_requests(spark, base_dir), current_path)
@@ -59,7 +67,7 @@ def nightly_refresh(spark: SparkSession, base_dir: str, out_root: str,
     summary = []
     for name, (df, key) in published.items():
         done = df.checkpoint()
-        publish_partitions(done, f"{out_root}/{name}", key)
+        publish_partitions(done, f"{publish_root or out_root}/{name}", key)
         summary.append((name, done.count()))
     for name, df in whole.items():
         done = df.checkpoint()

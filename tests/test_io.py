@@ -222,3 +222,27 @@ def test_portal_reader_plans_one_partition_per_page_and_plugs_transports():
     rows = [r for p in parts for r in reader.read(p)]
     assert len(rows) == 2501 and rows[-1] == ("2500", "Noise")
     assert isinstance(_transport({"transport": "files", "endpoint": "/tmp"}), _FileTransport)
+
+
+def test_daily_runs_keep_last_feed_of_an_empty_category(spark, data_root, scratch):
+    from civiclens.plans.inputs import load
+    from civiclens.plans.refresh import nightly_refresh
+    base = os.path.join(data_root, "sf0.001")
+    publish = os.path.join(scratch, "published")
+    feeds_dir = os.path.join(publish, "feeds", "requests")
+
+    def files():
+        return {p: sorted(os.listdir(os.path.join(feeds_dir, p))) for p in os.listdir(feeds_dir)
+                if p.startswith("category=")}
+
+    nightly_refresh(spark, base, os.path.join(scratch, "day1"), publish_root=publish)
+    first = files()
+    assert "category=noise_complaints" in first and "category=street_cleaning" in first
+    # the next day's tables have no noise cases, so that category has no rows
+    day2 = os.path.join(scratch, "tables2")
+    requests = load(spark, base, "service_requests").where(F.col("service_name") != "Noise")
+    _copy_tables(spark, base, day2, {"service_requests": requests})
+    nightly_refresh(spark, day2, os.path.join(scratch, "day2"), publish_root=publish)
+    second = files()
+    assert second["category=noise_complaints"] == first["category=noise_complaints"]
+    assert second["category=street_cleaning"] != first["category=street_cleaning"]
