@@ -105,3 +105,17 @@ def test_group_anchors_ignore_repeated_rows(spark, scratch):
     assert got == {"violent_crimes": (dt.date(2025, 1, 9), 2),
                    "property_crimes": (dt.date(2025, 1, 4), 1),
                    "vehicle_related": (dt.date(2025, 1, 4), 1)}
+
+
+def test_hot_case_with_ties_matches_batch_current_versions(spark, scratch):
+    src = os.path.join(scratch, "landing")
+    hot = [case(1, T(2025, 1, 1 + i % 5), T(2025, 1, 1), f"Name {i % 7}", ["Open", "Closed", None][i % 3])
+           for i in range(600)]
+    land(src, "service_requests", 0, SERVICE_REQUESTS, hot[:300] + [case(2, T(2024, 5, 1), T(2024, 5, 1), "Tree")])
+    land(src, "service_requests", 1, SERVICE_REQUESTS, hot[300:])
+    root, ckpt = os.path.join(scratch, "tables"), os.path.join(scratch, "ckpt")
+    requests.start_request_stream(spark, src, root, ckpt, max_files_per_trigger=1).awaitTermination()
+    rows = table(spark, "service_requests", hot + [case(2, T(2024, 5, 1), T(2024, 5, 1), "Tree")])
+    cur = current_versions(rows.repartition(7), "service_request_id", "updated_datetime")
+    assert sorted_rows(requests.current_state(spark, root)) == sorted_rows(cur.select(*requests.UPSERT_COLUMNS))
+    assert sorted_rows(requests.monthly_counts(spark, root)) == sorted_rows(service_monthly_counts(cur))
