@@ -9,6 +9,11 @@ and is committed whole every batch.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,15 +24,33 @@ from civiclens.operators import tag_categories
 from civiclens.sources.served import commit_parts, read_part
 from civiclens.sources.tables import stream_table
 
+# The functions below run in Python workers; ship them with the job by value so
+# executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ROW_COLUMNS = ["row_id", "incident_date", "incident_category", "incident_subcategory"]
+
 ANCHOR_SCHEMA = StructType([StructField("category", StringType()),
                             StructField("anchor_date", DateType()),
                             StructField("group_rows", LongType())])
 
 
+def first_copy_per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop repeated row ids within one input partition (rows sharing an id are
+    copies), a map-side combine before the shuffle into the de-duplication state."""
+    seen: set = set()
+    for pdf in batches:
+        pdf = pdf.drop_duplicates(subset=["row_id"])
+        pdf = pdf[~pdf["row_id"].isin(seen)]
+        seen.update(pdf["row_id"].tolist())
+        if len(pdf):
+            yield pdf
+
+
 def group_anchor_stream(incidents: DataFrame) -> DataFrame:
     """Streaming aggregate of newest date and distinct rows per crime group."""
-    rows = incidents.select("row_id", "incident_date", "incident_category",
-                            "incident_subcategory").dropDuplicates(["row_id"])
+    rows = incidents.select(*_ROW_COLUMNS)
+    rows = rows.mapInPandas(first_copy_per_partition, rows.schema).dropDuplicates(["row_id"])
     return (tag_categories(rows, presets.INCIDENT_GROUPS).groupBy("category")
             .agg(F.max("incident_date").cast("date").alias("anchor_date"),
                  F.count(F.lit(1)).alias("group_rows")))
