@@ -246,3 +246,19 @@ def test_daily_runs_keep_last_feed_of_an_empty_category(spark, data_root, scratc
     second = files()
     assert second["category=noise_complaints"] == first["category=noise_complaints"]
     assert second["category=street_cleaning"] != first["category=street_cleaning"]
+
+
+def test_incident_ingest_appends_only_new_keys(spark, scratch):
+    from civiclens.sources.served import committed_versions
+    first = table(spark, "incidents", [{"row_id": 1, "incident_category": "Assault"},
+                                       {"row_id": 1, "incident_category": "Assault"},
+                                       {"row_id": 2, "incident_category": "Arson"}])
+    root = os.path.join(scratch, "incidents")
+    once = rows_of(ingest.ingest_incidents(first, root))
+    assert rows_of(ingest.ingest_incidents(first, root)) == once and len(once) == 2
+    later = table(spark, "incidents", [{"row_id": 2, "incident_category": "Arson"},
+                                       {"row_id": 3, "incident_category": "Fraud"}])
+    got = rows_of(ingest.ingest_incidents(later, root))
+    assert [r[0] for r in got] == [1, 2, 3]
+    assert len(committed_versions(spark, root)) == 3
+    assert spark.read.parquet(os.path.join(root, "v=2", "data")).count() == 1
