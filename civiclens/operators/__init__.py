@@ -1,6 +1,6 @@
 """Lazy ``DataFrame -> DataFrame`` operators the jobs are composed from."""
 
-from civiclens.operators.aggregate import (category_breakdown, conditional_summary,
+from civiclens.operators.aggregate import (category_breakdown, conditional_summary, daily_counts,
                                            grouped_summary, monthly_counts, period_counts)
 from civiclens.operators.anchors import (clamp_future_anchor, complete_month_end,
                                          latest_anchor, scalar_anchor, trailing_years_start)
@@ -19,7 +19,7 @@ from civiclens.operators.versions import current_versions, distinct_by_key
 __all__ = [
     "alias_filter", "any_category", "category_breakdown", "category_filter", "category_frame",
     "clamp_future_anchor", "complete_month_end", "conditional_default", "conditional_summary",
-    "conform_columns", "current_versions", "date_range_filter", "distinct_by_key",
+    "conform_columns", "current_versions", "daily_counts", "date_range_filter", "distinct_by_key",
     "drop_empty_measures", "entity_matrix", "fill_defaults", "grouped_summary", "latest_anchor",
     "lookup_label",
     "month_spine", "monthly_counts", "period_counts", "project_columns", "quality_report",

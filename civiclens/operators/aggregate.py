@@ -13,6 +13,19 @@ def monthly_counts(df: DataFrame, ts: str, by: list[str], name: str = "cases") -
             .agg(F.count(F.lit(1)).alias(name)))
 
 
+def daily_counts(df: DataFrame, ts: str, keys: list[str], name: str = "cases") -> DataFrame:
+    """Rows per ``keys``, day of ``ts`` and whether ``ts`` is exactly midnight
+    (``at_midnight``); NULL times form a NULL day.
+
+    Jobs whose predicates read only a few columns aggregate the fact rows once
+    into this small table and run their windows and matrices on it.
+    """
+    t = F.col(ts)
+    day = F.to_date(t)
+    return df.groupBy(*keys, day.alias("day"), (t == day.cast("timestamp_ntz")).alias("at_midnight")
+                      ).agg(F.count(F.lit(1)).alias(name))
+
+
 def period_counts(df: DataFrame, ts: str, fmt: str = "yyyy-MM", name: str = "cases") -> DataFrame:
     """Rows per period label of ``ts``; NULL times form one NULL-period row."""
     return (df.groupBy(F.date_format(ts, fmt).alias("period"))

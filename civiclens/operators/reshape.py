@@ -22,15 +22,17 @@ def month_spine(keys: DataFrame) -> DataFrame:
 
 
 def year_count_matrix(rows: DataFrame, keys: list[str], ts: str | Column, years: list[int],
-                      spine_keys: DataFrame) -> DataFrame:
+                      spine_keys: DataFrame, weight: str | None = None) -> DataFrame:
     """Count rows per key and calendar month, one column per year.
 
-    A month with no rows is NULL (never 0), and every key gets all 12 months
-    from ``spine_keys`` even when it has no rows at all.
+    ``weight`` names a count column when ``rows`` are already aggregated (for
+    example cases per day).  A month with no rows is NULL (never 0), and every
+    key gets all 12 months from ``spine_keys`` even when it has no rows at all.
     """
     t = F.col(ts) if isinstance(ts, str) else ts
+    w = F.col(weight) if weight else F.lit(1)
     counts = (rows.groupBy(*keys, F.month(t).alias("month_num"))
-              .agg(*[F.sum(F.when(F.year(t) == y, F.lit(1))).cast("bigint").alias(str(y))
+              .agg(*[F.sum(F.when(F.year(t) == y, w)).cast("bigint").alias(str(y))
                      for y in years]))
     return (month_spine(spine_keys).join(counts, [*keys, "month_num"], "left")
             .select(*keys, "month_num", "month", *[str(y) for y in years]))

@@ -22,7 +22,7 @@ from civiclens.functions import (ap_date, ap_date_range, ap_datetime, at_time, c
                                  long_datetime, round_tenths, sentence_case, street_label,
                                  title_case)
 from civiclens.operators import (alias_filter, category_frame, clamp_future_anchor,
-                                 conditional_default, distinct_by_key, fill_defaults,
+                                 conditional_default, daily_counts, distinct_by_key, fill_defaults,
                                  latest_anchor, tag_categories, with_point_coordinates,
                                  with_text_coordinates)
 
@@ -60,10 +60,11 @@ def request_tags(current: DataFrame,
 
 
 def request_windows(tagged: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
-                    categories: list[str] | None = None) -> DataFrame:
+                    categories: list[str] | None = None,
+                    ts: str = "requested_datetime") -> DataFrame:
     """``[A 00:00, A+1 day)`` with end point ``A 23:59:59``; without an anchor,
     ``[as_of-2 days, as_of)`` with end point ``as_of-1 day 23:59:59``."""
-    anchors = latest_anchor(tagged, "requested_datetime", ["category"])
+    anchors = latest_anchor(tagged, ts, ["category"])
     a, d = F.col("anchor_date"), F.lit(as_of)
     anchored = {"first_day": a, "last_day": a, "win_start": at_time(a),
                 "win_last": _end_of_day(a), "end_point": at_time(a, _DAY - 1)}
@@ -302,12 +303,20 @@ def business_activity_feed(businesses: DataFrame,
 def feed_coverage_counts(current: DataFrame, incidents: DataFrame,
                          as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """Rows inside each feed category's window and in all time (before the
-    coordinate filter); 0 when nothing matches."""
-    tagged = request_tags(current)
-    windows = request_windows(tagged, as_of)
-    req = (tagged.join(F.broadcast(windows), "category")
-           .groupBy("category").agg(F.count_if(_in_window("requested_datetime")).alias("in_window"),
-                                    F.count(F.lit(1)).alias("all_time")))
+    coordinate filter); 0 when nothing matches.
+
+    Cases are first counted per predicate column values and day (one pass
+    over the facts); anchors, windows and both counts come from that small
+    table.
+    """
+    keys = ["service_name", "service_subtype", "service_details", "agency_responsible"]
+    daily = tag_categories(daily_counts(current, "requested_datetime", keys),
+                           presets.REQUEST_FEED_CATEGORIES)
+    windows = request_windows(daily, as_of, ts="day")
+    in_req = (F.col("day") >= F.col("first_day")) & (F.col("day") <= F.col("last_day"))
+    req = (daily.join(F.broadcast(windows), "category")
+           .groupBy("category").agg(F.sum(F.when(in_req, F.col("cases"))).alias("in_window"),
+                                    F.sum("cases").alias("all_time")))
     req = (windows.select("category").join(req, "category", "left")
            .select(F.lit("requests").alias("feed"), "category", "in_window", "all_time"))
 

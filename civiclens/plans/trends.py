@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from civiclens import presets
 from civiclens.functions import at_time, ts_literal
 from civiclens.operators import (alias_filter, category_frame, clamp_future_anchor,
-                                 complete_month_end, distinct_by_key, recency_rank,
+                                 complete_month_end, daily_counts, distinct_by_key, recency_rank,
                                  scalar_anchor, tag_categories, trailing_years_start,
                                  year_count_matrix)
 from civiclens.plans.feeds import permit_events
@@ -37,6 +37,26 @@ def _matrix(rows: DataFrame, ts: str, categories: list[str], years: list[int]) -
 
 # --- service requests -----------------------------------------------------------------
 
+def request_daily_counts(current: DataFrame, keys: list[str]) -> DataFrame:
+    """Cases per ``keys`` and day of request (see ``daily_counts``): the category
+    predicates read only a few columns, so the fact rows are aggregated once
+    into this small table and every window, tag and matrix runs on it."""
+    return daily_counts(current, "requested_datetime", keys)
+
+
+_TREND_KEYS = ["service_name", "service_subtype"]
+
+
+def _in_trend_window(daily: DataFrame, as_of: dt.date, start: dt.date) -> DataFrame:
+    """Days from ``start`` through ``E``; on day ``E`` only times at exactly
+    midnight (the upper bound is ``E 00:00``)."""
+    anchor = daily.agg(F.max("day")).scalar()
+    last_day = complete_month_end(anchor, _as_of(as_of))
+    day = F.col("day")
+    return daily.where((day >= F.lit(start))
+                       & ((day < last_day) | ((day == last_day) & F.col("at_midnight"))))
+
+
 def request_trend_window(current: DataFrame, as_of: dt.date) -> tuple[Column, Column]:
     """(anchor date, last included day) of the 311 trend window."""
     anchor = scalar_anchor(current, "requested_datetime")
@@ -57,31 +77,34 @@ def request_trend_rows(current: DataFrame, as_of: dt.date = presets.DEFAULT_AS_O
                           presets.REQUEST_TREND_CATEGORIES)
 
 
+def _request_trend_cells(current: DataFrame, as_of: dt.date, start: dt.date) -> DataFrame:
+    daily = request_daily_counts(current, _TREND_KEYS)
+    return tag_categories(_in_trend_window(daily, as_of, start), presets.REQUEST_TREND_CATEGORIES)
+
+
 def service_request_trends(current: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
                            start: dt.date = presets.TREND_START) -> DataFrame:
     """12-month by year matrix of 311 case counts for the five trend categories."""
-    rows = request_trend_rows(current, as_of, start)
-    return _matrix(rows, "requested_datetime", list(presets.REQUEST_TREND_CATEGORIES),
-                   presets.years_through(start, as_of))
+    cells = _request_trend_cells(current, as_of, start)
+    spine = category_frame(current.sparkSession, list(presets.REQUEST_TREND_CATEGORIES))
+    return year_count_matrix(cells, ["category"], "day", presets.years_through(start, as_of), spine,
+                             weight="cases")
 
 
 def service_name_trends(current: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
                         start: dt.date = presets.TREND_START) -> DataFrame:
     """The 311 trend matrix for every stored service name at once (same
     complete-month window), 12 rows per service name with counted cases."""
-    _, last_day = request_trend_window(current, as_of)
-    ts = F.col("requested_datetime")
-    rows = current.where((ts >= ts_literal(start)) & (ts <= at_time(last_day))).select(
-        "service_name", "requested_datetime")
-    names = rows.select("service_name").distinct()
-    return year_count_matrix(rows, ["service_name"], "requested_datetime",
-                             presets.years_through(start, as_of), names)
+    cells = _in_trend_window(request_daily_counts(current, ["service_name"]), as_of, start)
+    names = cells.select("service_name").distinct()
+    return year_count_matrix(cells, ["service_name"], "day", presets.years_through(start, as_of),
+                             names, weight="cases")
 
 
 def series_recency_rank(current: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """Years of each 311 trend series ranked newest first, with a capped style slot."""
-    years = (request_trend_rows(current, as_of)
-             .select("category", F.year("requested_datetime").alias("year")).distinct())
+    years = (_request_trend_cells(current, as_of, presets.TREND_START)
+             .select("category", F.year("day").alias("year")).distinct())
     return recency_rank(years, "year", ["category"]).select("category", "year", "rank",
                                                             "is_newest", "slot")
 
