@@ -239,6 +239,10 @@ def metro_year_matrices(spark: SparkSession, d: str) -> DataFrame:
     return housing.metro_year_matrices(load(spark, d, "metro_inventory"))
 
 
+def metro_series_recency_rank(spark: SparkSession, d: str) -> DataFrame:
+    return housing.metro_series_recency_rank(load(spark, d, "metro_inventory"))
+
+
 def metro_all_regions_rolling(spark: SparkSession, d: str) -> DataFrame:
     return housing.metro_all_regions_rolling(load(spark, d, "metro_inventory"))
 

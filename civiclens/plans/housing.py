@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from civiclens import presets
 from civiclens.functions import parse_period, plain_decimal, strip_space, title_case
 from civiclens.functions.numbers import PLAIN_DECIMAL
-from civiclens.operators import (drop_empty_measures, entity_matrix, require_rows,
-                                 rolling_mean, unpivot_metrics, year_value_matrix)
+from civiclens.operators import (drop_empty_measures, entity_matrix, recency_rank,
+                                 require_rows, rolling_mean, unpivot_metrics,
+                                 year_value_matrix)
 from civiclens.schemas import METRO_MEASURES
 
 
@@ -75,6 +76,17 @@ def metro_year_matrices(metro: DataFrame, cbsa_code: int = presets.HOME_CBSA_COD
     return year_value_matrix(recent, ["metric"], "date", "value", _metro_years(as_of), spine)
 
 
+def metro_series_recency_rank(metro: DataFrame, cbsa_code: int = presets.HOME_CBSA_CODE) -> DataFrame:
+    """Years shown in the home metro's year matrices (since 2020, with at least
+    one non-null value), ranked newest first per metric, with a capped style slot."""
+    series = metro_metric_series(metro, cbsa_code)
+    years = (series.where((F.col("date") >= F.lit(presets.METRO_MATRIX_START))
+                          & F.col("value").isNotNull())
+             .select("metric", F.year("date").alias("year")).distinct())
+    return recency_rank(years, "year", ["metric"]).select("metric", "year", "rank", "is_newest",
+                                                          "slot")
+
+
 def metro_year_matrices_all_regions(metro: DataFrame,
                                     as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """The same matrices for every metro, 12 rows per region and metric."""
