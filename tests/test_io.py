@@ -262,3 +262,14 @@ def test_incident_ingest_appends_only_new_keys(spark, scratch):
     assert [r[0] for r in got] == [1, 2, 3]
     assert len(committed_versions(spark, root)) == 3
     assert spark.read.parquet(os.path.join(root, "v=2", "data")).count() == 1
+
+
+def test_command_line_refresh(spark, data_root, scratch, capsys):
+    from civiclens.__main__ import main
+    out = os.path.join(scratch, "out")
+    main([os.path.join(data_root, "sf0.001"), out, "2025-12-01",
+          "--publish", os.path.join(scratch, "kept")])
+    printed = dict(line.split("\t") for line in capsys.readouterr().out.strip().splitlines())
+    assert printed["trends/service_requests"] == "60" and "source_state" in printed
+    assert os.path.isdir(os.path.join(scratch, "kept", "feeds", "requests"))
+    assert os.path.isdir(os.path.join(out, "source_state"))
