@@ -238,7 +238,7 @@ def test_request_tooltip_escapes_markup_and_colours_status(spark):
          ("Open", "Tom & Jerry's", None, None, None)],
         "status string, service_details string, address string, neighborhood string, "
         "reported_datetime string")
-    closed, opened = [r[0] for r in df.select(request_tooltip(df)).collect()]
+    closed, opened = [r[0] for r in df.select(request_tooltip()).collect()]
     assert "&lt;script&gt;x&lt;/script&gt;" in closed and "<script>" not in closed
     assert 'color:#4a4">Closed' in closed and "1 Main St" in closed and "Mission" in closed
     assert 'color:#d44">Open' in opened and "Tom &amp; Jerry&#39;s" in opened
