@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclens import presets
@@ -102,7 +102,7 @@ def metro_year_matrices_all_regions(metro: DataFrame,
 
 # --- county -------------------------------------------------------------------------------
 
-def county_key(name_col: str = "county_name"):
+def county_key(name_col: str = "county_name") -> Column:
     """Name with surrounding white space removed, lower-cased."""
     return F.lower(strip_space(F.col(name_col)))
 
