@@ -149,7 +149,10 @@ def permit_trends(permits: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
     lo, hi = ts_literal(start), at_time(last_day)
     dates = list(presets.PERMIT_MILESTONES.values())
     in_window = [(F.col(d) >= lo) & (F.col(d) <= hi) for d in dates]
-    rows = permits.where(in_window[0] | in_window[1]).select("record_id", *dates)
+    # the literal lower bounds alone reach the Parquet scan; the anchored upper
+    # bound (a scalar subquery) is applied after
+    after_start = (F.col(dates[0]) >= lo) | (F.col(dates[1]) >= lo)
+    rows = permits.where(after_start).where(in_window[0] | in_window[1]).select("record_id", *dates)
     events = permit_events(distinct_by_key(rows, "record_id")).withColumnRenamed(
         "event_datetime", "event_date")
     events = events.where((F.col("event_date") >= lo) & (F.col("event_date") <= hi))
