@@ -35,3 +35,13 @@ def test_projection_is_pruned_at_the_scan(spark, sf001):
 def test_rolling_window_is_partitioned_by_series(spark, sf001):
     text = plan(jobs.metro_all_regions_rolling(spark, sf001))
     assert "Window [" in text and "[cbsa_code#" in text.split("Window [", 1)[1].split("\n", 1)[0]
+
+
+def test_permit_window_start_reaches_the_scan(spark, sf001):
+    text = plan(jobs.permit_trends(spark, sf001))
+    assert "Or(GreaterThanOrEqual(issued_date" in text and "GreaterThanOrEqual(completed_date" in text
+
+
+def test_year_matrix_prunes_the_unused_rolling_window(spark, sf001):
+    text = plan(jobs.metro_year_matrices(spark, sf001))
+    assert "Window [" not in text
