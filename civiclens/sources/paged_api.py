@@ -10,7 +10,7 @@ Values arrive as text (portal JSON is string-valued and leaves out nulls);
 ``paged_api_scan`` casts them to the declared schema inside Spark.
 
 Transports:
-  * ``http``  - SoQL requests to ``<endpoint>?$select=..&$where=..&$order=..``
+  * ``http``  - query-string requests to ``<endpoint>?$select=..&$where=..&$order=..``
   * ``files`` - recorded pages, ``<endpoint>/page=<k>/*.json`` (JSON lines)
     plus ``<endpoint>/count.json``, on any file system ``pyarrow.fs`` reads,
     for replays without a server;
