@@ -41,7 +41,8 @@ def _windows(anchors: DataFrame, categories: list[str], anchored: dict[str, Colu
     category has no anchor.  Output: category, anchor_date, first_day,
     last_day, win_start, win_last (inclusive), end_point."""
     spark = anchors.sparkSession
-    w = category_frame(spark, categories).join(anchors, "category", "left")
+    # anchors hold at most one row per category, so broadcasting them is bounded
+    w = category_frame(spark, categories).join(F.broadcast(anchors), "category", "left")
     cols = [F.coalesce(anchored[k], fallback[k]).alias(k)
             for k in ("first_day", "last_day", "win_start", "win_last", "end_point")]
     return w.select("category", "anchor_date", *cols)
@@ -317,7 +318,8 @@ def feed_coverage_counts(current: DataFrame, incidents: DataFrame,
     req = (daily.join(F.broadcast(windows), "category")
            .groupBy("category").agg(F.sum(F.when(in_req, F.col("cases"))).alias("in_window"),
                                     F.sum("cases").alias("all_time")))
-    req = (windows.select("category").join(req, "category", "left")
+    # per-category counts: at most one row per category
+    req = (windows.select("category").join(F.broadcast(req), "category", "left")
            .select(F.lit("requests").alias("feed"), "category", "in_window", "all_time"))
 
     inc_tagged = tag_categories(incidents, presets.INCIDENT_GROUPS)
@@ -327,7 +329,7 @@ def feed_coverage_counts(current: DataFrame, incidents: DataFrame,
            .dropDuplicates(["category", "row_id"])
            .groupBy("category").agg(F.count_if("__in").alias("in_window"),
                                     F.count(F.lit(1)).alias("all_time")))
-    inc = (inc_windows.select("category").join(inc, "category", "left")
+    inc = (inc_windows.select("category").join(F.broadcast(inc), "category", "left")
            .select(F.lit("incidents").alias("feed"), "category", "in_window", "all_time"))
     return req.unionByName(inc).select(
         "feed", "category", F.coalesce("in_window", F.lit(0)).cast("bigint").alias("in_window"),
