@@ -52,6 +52,13 @@ def _in_window(ts: str) -> Column:
     return (F.col(ts) >= F.col("win_start")) & (F.col(ts) <= F.col("win_last"))
 
 
+def _earliest_start(windows: DataFrame) -> Column:
+    """The earliest window start of all categories, as a scalar subquery: a
+    filter on it reaches the Parquet scan at run time, so only recent row
+    groups are read for the window rows (anchors still see every row)."""
+    return windows.agg(F.min("win_start")).scalar()
+
+
 # --- 311 requests: the latest day per category -------------------------------------------
 
 def request_tags(current: DataFrame,
@@ -139,9 +146,10 @@ def incident_windows(tagged: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF)
 
 
 def _incident_feed_base(incidents: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    tagged = tag_categories(incidents, presets.INCIDENT_GROUPS)
-    windows = incident_windows(tagged, as_of)
-    rows = (tagged.join(F.broadcast(windows), "category").where(_in_window("incident_date")))
+    windows = incident_windows(tag_categories(incidents, presets.INCIDENT_GROUPS), as_of)
+    recent = incidents.where(F.col("incident_date") >= _earliest_start(windows))
+    rows = (tag_categories(recent, presets.INCIDENT_GROUPS).join(F.broadcast(windows), "category")
+            .where(_in_window("incident_date")))
     rows = distinct_by_key(rows, ["category", "row_id"])
     rows = with_text_coordinates(rows.withColumnsRenamed({"latitude": "latitude_text",
                                                           "longitude": "longitude_text"}),
@@ -209,9 +217,11 @@ def permit_windows(events: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF) ->
 
 
 def _permit_feed_base(permits: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
-    events = permit_events(permits)
-    windows = permit_windows(events, as_of)
-    rows = events.join(F.broadcast(windows), "category").where(_in_window("event_datetime"))
+    windows = permit_windows(permit_events(permits), as_of)
+    start = _earliest_start(windows)
+    recent = permits.where((F.col("issued_date") >= start) | (F.col("completed_date") >= start))
+    rows = (permit_events(recent).join(F.broadcast(windows), "category")
+            .where(_in_window("event_datetime")))
     rows = with_point_coordinates(distinct_by_key(rows, ["category", "record_id"]))
     return rows, windows
 
@@ -271,7 +281,8 @@ def business_windows(located: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF)
 def _business_feed_base(businesses: DataFrame, as_of: dt.date) -> tuple[DataFrame, DataFrame]:
     located = home_city_locations(businesses).withColumn("category", F.lit("openings"))
     windows = business_windows(located, as_of)
-    rows = located.join(F.broadcast(windows), "category").where(_in_window("location_start_date"))
+    recent = located.where(F.col("location_start_date") >= _earliest_start(windows))
+    rows = recent.join(F.broadcast(windows), "category").where(_in_window("location_start_date"))
     rows = with_point_coordinates(distinct_by_key(rows, "ttxid"))
     return rows.withColumn("activity_type", activity_type(F.col("dba_start_date"),
                                                           F.col("location_start_date"))), windows

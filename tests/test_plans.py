@@ -45,3 +45,8 @@ def test_permit_window_start_reaches_the_scan(spark, sf001):
 def test_year_matrix_prunes_the_unused_rolling_window(spark, sf001):
     text = plan(jobs.metro_year_matrices(spark, sf001))
     assert "Window [" not in text
+
+
+def test_feed_rows_scan_only_from_the_earliest_window(spark, sf001):
+    text = plan(jobs.incident_feed(spark, sf001))
+    assert "GreaterThanOrEqual(incident_date,ScalarSubquery" in text
