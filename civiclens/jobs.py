@@ -5,6 +5,11 @@ Jobs that keep state or publish files (served tables, stream checkpoints,
 feed partitions, the snapshot archive) work in a fresh folder under the
 shared root named by ``spark.checkpoint.dir``.  Every job returns a lazy
 DataFrame over whole tables.
+
+Each 311 job collapses case revisions itself (one shuffle of the full rows).
+When many outputs run together, collapse once and pass the result to the
+functions in ``civiclens.plans`` (``nightly_refresh`` does this), or read a
+served table kept by the ingest or streaming jobs.
 """
 
 from __future__ import annotations
