@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclens.llm.mixing import mix
 from civiclens.llm.quality_ranking import learn_quality, score_quality
+from civiclens.llm.quality_rules import judge
 from civiclens.llm.toxicity import learn_toxicity, score_toxicity
 from civiclens.sources.tables import table_path
 
@@ -35,3 +37,14 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     documents, labels = _read(spark, base_dir, "documents"), _read(spark, base_dir, "labels")
     model = learn_quality(documents, labels.where(_fold(5) != 0))
     return score_quality(documents, model).select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's rule counts and whether it stays."""
+    return judge(_read(spark, base_dir, "documents")).drop("text")
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document the weighted mix of sources takes."""
+    return mix(_read(spark, base_dir, "documents")).select(
+        F.col("document.doc_id").alias("doc_id"), "size", "source_size", "target", "taken")
