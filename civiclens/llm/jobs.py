@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclens.llm.licenses import license_report
+from civiclens.llm.line_dedup import drop_lines, line_bitmaps
 from civiclens.llm.mixing import mix
+from civiclens.llm.packing import pack, stored, token_pieces
 from civiclens.llm.quality_ranking import learn_quality, score_quality
 from civiclens.llm.quality_rules import judge
 from civiclens.llm.toxicity import learn_toxicity, score_toxicity
@@ -48,3 +51,22 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document the weighted mix of sources takes."""
     return mix(_read(spark, base_dir, "documents")).select(
         F.col("document.doc_id").alias("doc_id"), "size", "source_size", "target", "taken")
+
+
+def license_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's licence phrases and labels."""
+    return license_report(_read(spark, base_dir, "documents"))
+
+
+def shared_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many lines every document loses as copies, and the hash of what is left."""
+    documents = _read(spark, base_dir, "documents")
+    return drop_lines(documents, line_bitmaps(documents)).select(
+        F.col("document.doc_id").alias("doc_id"), "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every piece of every tokenised document lies in the training sequences."""
+    pieces = token_pieces(_read(spark, base_dir, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack(stored(pieces, "pieces")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -1,9 +1,9 @@
 """Quality rules: counts that any reader can check, and likeness to trusted text.
 
-Likeness compares two multinomials over hashed pairs of neighbouring word endings: one of the
-trusted texts, one of the whole corpus.  A document's ratio is the mean log-likelihood ratio of
-its pairs, so its length doesn't matter.  Endings carry punctuation, case and inflection; they
-recur in texts whose words are rare.
+Likeness compares two multinomials over hashed character n-grams at word ends: one of the trusted
+texts, one of the whole corpus.  A document's ratio is the mean log-likelihood ratio of its n-grams,
+so its length doesn't matter.  Word ends carry punctuation, case and inflection; they recur in
+texts whose words are rare.
 """
 
 from __future__ import annotations
@@ -18,17 +18,29 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
 
 CELLS = 1 << 14
-ENDING = 2
+#: What is counted of each word: its last two characters and how the text goes on.
+ENDINGS = r"[^\x20\x09-\x0D]{1,2}[\x20\x09-\x0D]+[^\x20\x09-\x0D]"
 #: Documents whose mean log-likelihood ratio is lower go.
 MIN_RATIO = -0.5
-#: Trusted texts have at most one symbol, repeated word or doubled capital in this many words.
+#: Trusted texts have at most one such mark in this many words.
+LOUD = r"[#*$%&|<>!]|[A-Z]{2}"
 TRUSTED_SHARE = 20
 
 
-def _repeated(words: Column) -> Column:
-    """Number of words in windows of three words that the text has twice or more."""
-    starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
-    windows = F.transform(starts, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
+def features(documents: DataFrame) -> DataFrame:
+    """Per document ``doc_id``, ``text``, ``endings`` (the last characters of each word with the
+    white space and the character that follow)."""
+    text = F.coalesce("text", F.lit(""))
+    return documents.select("doc_id", "text", F.regexp_extract_all(text, F.lit(ENDINGS), F.lit(0)).alias("endings"))
+
+
+def counted(rows: DataFrame) -> DataFrame:
+    """Add the rules' counts to the columns of ``features``."""
+    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+    rows = rows.select("*", words(F.col("text")).alias("words"), lines.alias("lines"))
+    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - 2, F.lit(0)))
+    rows = rows.select("*", F.transform(starts, lambda word, at: F.xxhash64(
+        word, F.get("words", at + 1), F.get("words", at + 2))).alias("windows"))
 
     def places(ordered: Column) -> Column:
         def same(at: Column, one: Column) -> Column:
@@ -38,47 +50,35 @@ def _repeated(words: Column) -> Column:
             again, lambda one: F.array(one["at"], one["at"] + 1, one["at"] + 2)))))
 
     # Only texts that repeat a window need to know where.
-    return let(windows, lambda keys: F.when(F.size(F.array_distinct(keys)) == F.size(keys), 0).otherwise(
-        let(F.sort_array(F.transform(keys, lambda key, at: F.struct(key.alias("key"), at.alias("at")))), places)))
-
+    ordered = F.sort_array(F.transform("windows", lambda key, at: F.struct(key.alias("key"), at.alias("at"))))
+    repeated = F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0).otherwise(let(ordered, places))
+    return rows.select(
+        "doc_id", "text", "endings",
+        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        repeated.cast("long").alias("n_repeat_words"))
 
-def _ending_pairs(words: Column) -> Column:
-    """Hashed cells of neighbouring word endings; the last word pairs with nothing."""
-    endings = F.transform(words, lambda word: F.substring(word, -ENDING, ENDING))
-    return let(endings, lambda ends: F.transform(ends, lambda end, at: F.pmod(
-        F.xxhash64(end, F.get(ends, at + 1)), F.lit(CELLS)).cast("int")))
 
-
-def measured(documents: DataFrame) -> DataFrame:
-    """Per document ``doc_id``, ``text``, the rules' counts, and ``pairs``: the hashed cells of
-    its neighbouring word endings."""
-    text = F.coalesce("text", F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    found = let(words(F.col("text")), lambda listed: F.struct(
-        F.size(listed).cast("long").alias("n_words"),
-        F.length(F.array_join(listed, "")).cast("long").alias("word_chars"),
-        _repeated(listed).cast("long").alias("n_repeat_words"),
-        _ending_pairs(listed).alias("pairs")))
-    rows = documents.select(
-        "doc_id", "text", found.alias("found"),
-        let(lines, lambda listed: F.size(listed) - F.size(F.array_distinct(listed))).cast("long").alias("n_dup_lines"),
-        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.regexp_count(text, F.lit("[A-Z]{2}")).alias("n_capitals"))
-    return rows.select("doc_id", "text", "found.*", "n_dup_lines", "n_symbols", "n_capitals")
+def trusted() -> Column:
+    """Texts of running prose, over the columns of ``features``: long enough, with hardly any
+    symbols, exclamation marks or doubled capitals."""
+    n_words = F.size("endings") + 1
+    return (n_words >= MIN_WORDS) & (F.regexp_count("text", F.lit(LOUD)) * TRUSTED_SHARE <= n_words)
 
 
-def trusted() -> Column:
-    """Texts of running prose, by strict rules over the columns of ``measured``."""
-    few = F.col("n_words") / TRUSTED_SHARE
-    return ((F.col("n_words") >= MIN_WORDS) & (F.col("n_symbols") <= few) & (F.col("n_repeat_words") <= few)
-            & (F.col("n_capitals") <= few))
+def _cell(ending: Column) -> Column:
+    return F.pmod(F.xxhash64(ending), F.lit(CELLS)).cast("int")
 
 
 def log_ratios(rows: DataFrame, is_trusted: Column) -> DataFrame:
-    """One row with ``ratios``: for each cell, the log of its share of pairs in trusted texts over
-    its share in all texts (add-one smoothed; all 0 where no text is trusted)."""
-    counts = (rows.select(is_trusted.alias("good"), F.explode("pairs").alias("cell"))
-              .groupBy("cell").agg(F.count("*").alias("n"), F.count_if("good").alias("n_good")))
+    """One row with ``ratios``: for each hashed cell, the log of its share of endings in trusted
+    texts over its share in all texts (add-one smoothed; all 0 where no text is trusted)."""
+    # The outer form keeps the optimizer from computing the endings twice to leave out empty texts.
+    counts = (rows.select(is_trusted.alias("good"), F.explode_outer("endings").alias("ending"))
+              .groupBy(_cell(F.col("ending")).alias("cell")).agg(F.count("ending").alias("n"), F.count_if(
+                  F.col("good") & F.col("ending").isNotNull()).alias("n_good")))
     cells = rows.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"))
     filled = cells.join(counts, "cell", "left").fillna(0, ["n", "n_good"])
     one = filled.agg(F.sum("n").alias("total"), F.sum("n_good").alias("good"),
@@ -96,12 +96,13 @@ def judge(documents: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
     texts have no words and fail.  Repeated rows are judged alike; other columns of ``documents``
     are ignored; an empty table gives an empty result.
     """
-    rows = measured(documents)
+    rows = features(documents)
     ratios = log_ratios(rows, trusted()).scalar()
-    rows = rows.select("*", ratios.alias("ratios"))
-    total = F.aggregate("pairs", F.lit(0.0), lambda total, cell: total + F.get("ratios", cell))
+    rows = counted(rows)
+    total = F.aggregate("endings", F.lit(0.0), lambda total, ending: total + F.get(ratios, _cell(ending)))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    rows = rows.select("*", failed.alias("base_failed"), (total / F.greatest("n_words", F.lit(1))).alias("ratio"))
-    return rows.select("doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    rows = rows.select("*", failed.alias("base_failed"), (total / F.greatest(F.size("endings"), F.lit(1))).alias("ratio"))
+    return rows.select("doc_id", "text", "n_words", F.coalesce("word_chars", F.lit(0)).alias("word_chars"),
+                       F.coalesce("n_symbols", F.lit(0)).alias("n_symbols"), "n_dup_lines", "n_repeat_words",
                        "base_failed", "ratio", (~F.col("base_failed") & (F.col("ratio") >= min_ratio)).alias("kept"))
