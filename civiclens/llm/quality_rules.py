@@ -29,18 +29,19 @@ TRUSTED_SHARE = 20
 
 def features(documents: DataFrame) -> DataFrame:
     """Per document ``doc_id``, ``text``, ``endings`` (the last characters of each word with the
-    white space and the character that follow)."""
+    white space and the character that follow), and whether it is ``trusted``: running prose, long
+    enough, with hardly any symbols, exclamation marks or doubled capitals."""
     text = F.coalesce("text", F.lit(""))
-    return documents.select("doc_id", "text", F.regexp_extract_all(text, F.lit(ENDINGS), F.lit(0)).alias("endings"))
+    loud = F.regexp_count(text, F.lit(LOUD)) * TRUSTED_SHARE
+    found = let(F.regexp_extract_all(text, F.lit(ENDINGS), F.lit(0)), lambda endings: F.struct(
+        endings.alias("endings"), ((F.size(endings) + 1 >= MIN_WORDS) & (loud <= F.size(endings) + 1)).alias("trusted")))
+    return documents.select("doc_id", "text", found.alias("found")).select("doc_id", "text", "found.*")
 
 
-def counted(rows: DataFrame) -> DataFrame:
-    """Add the rules' counts to the columns of ``features``."""
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
-    rows = rows.select("*", words(F.col("text")).alias("words"), lines.alias("lines"))
-    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - 2, F.lit(0)))
-    rows = rows.select("*", F.transform(starts, lambda word, at: F.xxhash64(
-        word, F.get("words", at + 1), F.get("words", at + 2))).alias("windows"))
+def _repeated(words: Column) -> Column:
+    """Number of words in windows of three words that the text has twice or more."""
+    starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
+    windows = F.transform(starts, lambda word, at: F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2)))
 
     def places(ordered: Column) -> Column:
         def same(at: Column, one: Column) -> Column:
@@ -50,35 +51,36 @@ def counted(rows: DataFrame) -> DataFrame:
             again, lambda one: F.array(one["at"], one["at"] + 1, one["at"] + 2)))))
 
     # Only texts that repeat a window need to know where.
-    ordered = F.sort_array(F.transform("windows", lambda key, at: F.struct(key.alias("key"), at.alias("at"))))
-    repeated = F.when(F.size(F.array_distinct("windows")) == F.size("windows"), 0).otherwise(let(ordered, places))
-    return rows.select(
-        "doc_id", "text", "endings",
-        F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        repeated.cast("long").alias("n_repeat_words"))
+    return let(windows, lambda keys: F.when(F.size(F.array_distinct(keys)) == F.size(keys), 0).otherwise(
+        let(F.sort_array(F.transform(keys, lambda key, at: F.struct(key.alias("key"), at.alias("at")))), places)))
 
 
-def trusted() -> Column:
-    """Texts of running prose, over the columns of ``features``: long enough, with hardly any
-    symbols, exclamation marks or doubled capitals."""
-    n_words = F.size("endings") + 1
-    return (n_words >= MIN_WORDS) & (F.regexp_count("text", F.lit(LOUD)) * TRUSTED_SHARE <= n_words)
+def counted(rows: DataFrame) -> DataFrame:
+    """Add the rules' counts to the columns of ``features``."""
+    text = F.coalesce("text", F.lit(""))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
+    counts = let(words(F.col("text")), lambda listed: F.struct(
+        F.size(listed).cast("long").alias("n_words"),
+        F.length(F.array_join(listed, "")).cast("long").alias("word_chars"),
+        _repeated(listed).cast("long").alias("n_repeat_words")))
+    return rows.select(
+        "doc_id", "text", "endings", counts.alias("counts"),
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        let(lines, lambda listed: F.size(listed) - F.size(F.array_distinct(listed))).cast("long").alias("n_dup_lines")
+    ).select("doc_id", "text", "endings", "counts.*", "n_symbols", "n_dup_lines")
 
 
 def _cell(ending: Column) -> Column:
     return F.pmod(F.xxhash64(ending), F.lit(CELLS)).cast("int")
 
 
-def log_ratios(rows: DataFrame, is_trusted: Column) -> DataFrame:
+def log_ratios(rows: DataFrame) -> DataFrame:
     """One row with ``ratios``: for each hashed cell, the log of its share of endings in trusted
     texts over its share in all texts (add-one smoothed; all 0 where no text is trusted)."""
     # The outer form keeps the optimizer from computing the endings twice to leave out empty texts.
-    counts = (rows.select(is_trusted.alias("good"), F.explode_outer("endings").alias("ending"))
+    counts = (rows.select("trusted", F.explode_outer("endings").alias("ending"))
               .groupBy(_cell(F.col("ending")).alias("cell")).agg(F.count("ending").alias("n"), F.count_if(
-                  F.col("good") & F.col("ending").isNotNull()).alias("n_good")))
+                  F.col("trusted") & F.col("ending").isNotNull()).alias("n_good")))
     cells = rows.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"))
     filled = cells.join(counts, "cell", "left").fillna(0, ["n", "n_good"])
     one = filled.agg(F.sum("n").alias("total"), F.sum("n_good").alias("good"),
@@ -97,12 +99,11 @@ def judge(documents: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
     are ignored; an empty table gives an empty result.
     """
     rows = features(documents)
-    ratios = log_ratios(rows, trusted()).scalar()
-    rows = counted(rows)
-    total = F.aggregate("endings", F.lit(0.0), lambda total, ending: total + F.get(ratios, _cell(ending)))
+    ratios = log_ratios(rows).scalar()
+    rows = counted(rows).select("*", ratios.alias("ratios"))
+    total = F.aggregate("endings", F.lit(0.0), lambda total, ending: total + F.get("ratios", _cell(ending)))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     rows = rows.select("*", failed.alias("base_failed"), (total / F.greatest(F.size("endings"), F.lit(1))).alias("ratio"))
-    return rows.select("doc_id", "text", "n_words", F.coalesce("word_chars", F.lit(0)).alias("word_chars"),
-                       F.coalesce("n_symbols", F.lit(0)).alias("n_symbols"), "n_dup_lines", "n_repeat_words",
+    return rows.select("doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        "base_failed", "ratio", (~F.col("base_failed") & (F.col("ratio") >= min_ratio)).alias("kept"))
