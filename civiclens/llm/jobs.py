@@ -9,12 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclens.llm.fingerprints import compare_neighbours
+from civiclens.llm.language_model import learn_language, score_texts
 from civiclens.llm.licenses import license_report
 from civiclens.llm.line_dedup import drop_lines, line_bitmaps
 from civiclens.llm.mixing import mix
-from civiclens.llm.packing import pack, stored, token_pieces
+from civiclens.llm.near_duplicates import near_duplicates
+from civiclens.llm.packing import pack, token_pieces
 from civiclens.llm.quality_ranking import learn_quality, score_quality
 from civiclens.llm.quality_rules import judge
+from civiclens.llm.storage import stored
 from civiclens.llm.toxicity import learn_toxicity, score_toxicity
 from civiclens.sources.tables import table_path
 
@@ -44,7 +48,8 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's rule counts and whether it stays."""
-    return judge(_read(spark, base_dir, "documents")).drop("text")
+    verdicts = judge(_read(spark, base_dir, "documents"))
+    return verdicts.select(F.col("document.doc_id").alias("doc_id"), *verdicts.columns[1:])
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,3 +75,22 @@ def packed_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = token_pieces(_read(spark, base_dir, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack(stored(pieces, "pieces")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it stays as the group's only one."""
+    return near_duplicates(_read(spark, base_dir, "documents"))
+
+
+def text_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how an edit and the next document compare with it."""
+    return compare_neighbours(_read(spark, base_dir, "documents"))
+
+
+def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log10 probability; the model learns from all but fold 2 of 7."""
+    documents = _read(spark, base_dir, "documents")
+    model = learn_language(documents.where(_fold(7) != 2))
+    return score_texts(documents, model).select(
+        "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -20,8 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclens.session import run_folder
-
 SEQUENCE = 2048
 END_ID = 1
 #: Pieces of one length are ranked in this many groups.
@@ -158,9 +156,3 @@ def pack(pieces: DataFrame) -> DataFrame:
     placed = ranked.withColumn("place", place("length", F.col("before") + F.col("in_group")))
     return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
 
-
-def stored(table: DataFrame, name: str) -> DataFrame:
-    """``table`` written to the cluster's shared folder and read back."""
-    folder = run_folder(table.sparkSession, name)
-    table.write.parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder)

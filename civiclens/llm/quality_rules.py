@@ -28,14 +28,14 @@ TRUSTED_SHARE = 20
 
 
 def features(documents: DataFrame) -> DataFrame:
-    """Per document ``doc_id``, ``text``, ``endings`` (the last characters of each word with the
+    """Per document ``document`` (a struct of its columns), ``text``, ``endings`` (the last characters of each word with the
     white space and the character that follow), and whether it is ``trusted``: running prose, long
     enough, with hardly any symbols, exclamation marks or doubled capitals."""
     text = F.coalesce("text", F.lit(""))
     loud = F.regexp_count(text, F.lit(LOUD)) * TRUSTED_SHARE
     found = let(F.regexp_extract_all(text, F.lit(ENDINGS), F.lit(0)), lambda endings: F.struct(
         endings.alias("endings"), ((F.size(endings) + 1 >= MIN_WORDS) & (loud <= F.size(endings) + 1)).alias("trusted")))
-    return documents.select("doc_id", "text", found.alias("found")).select("doc_id", "text", "found.*")
+    return documents.select(F.struct("*").alias("document"), "text", found.alias("found")).select("document", "text", "found.*")
 
 
 def _repeated(words: Column) -> Column:
@@ -64,10 +64,10 @@ def counted(rows: DataFrame) -> DataFrame:
         F.length(F.array_join(listed, "")).cast("long").alias("word_chars"),
         _repeated(listed).cast("long").alias("n_repeat_words")))
     return rows.select(
-        "doc_id", "text", "endings", counts.alias("counts"),
+        "document", "text", "endings", counts.alias("counts"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         let(lines, lambda listed: F.size(listed) - F.size(F.array_distinct(listed))).cast("long").alias("n_dup_lines")
-    ).select("doc_id", "text", "endings", "counts.*", "n_symbols", "n_dup_lines")
+    ).select("document", "text", "endings", "counts.*", "n_symbols", "n_dup_lines")
 
 
 def _cell(ending: Column) -> Column:
@@ -91,12 +91,12 @@ def log_ratios(rows: DataFrame) -> DataFrame:
 
 
 def judge(documents: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
-    """Verdict on every document: ``doc_id``, ``text``, the counts, ``base_failed``, ``ratio``, ``kept``.
+    """Verdict on every document: ``document`` (a struct of its columns), the counts, ``base_failed``, ``ratio``, ``kept``.
 
     ``base_failed`` marks texts under ``MIN_WORDS`` words or with over ``MAX_REPEAT_PERCENT`` % of
     their words in repeated windows; the others are kept from ``min_ratio`` on.  Null and empty
-    texts have no words and fail.  Repeated rows are judged alike; other columns of ``documents``
-    are ignored; an empty table gives an empty result.
+    texts have no words and fail.  Repeated rows are judged alike; an empty table
+    gives an empty result.
     """
     rows = features(documents)
     ratios = log_ratios(rows).scalar()
@@ -105,5 +105,12 @@ def judge(documents: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     rows = rows.select("*", failed.alias("base_failed"), (total / F.greatest(F.size("endings"), F.lit(1))).alias("ratio"))
-    return rows.select("doc_id", "text", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return rows.select("document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        "base_failed", "ratio", (~F.col("base_failed") & (F.col("ratio") >= min_ratio)).alias("kept"))
+
+
+def keep_good(documents: DataFrame) -> DataFrame:
+    """The documents that the rules keep, in their own columns."""
+    # A plain filter on ``kept`` would be moved to the scan and count every text several times.
+    kept = F.explode_outer(F.when(F.col("kept"), F.array("document"))).alias("document")
+    return judge(documents).select(kept).where("document is not null").select("document.*")
