@@ -25,10 +25,11 @@ END_ID = 1
 #: Pieces of one length are ranked in this many groups.
 RANK_GROUPS = 1024
 #: A task remembers the ids of this many different words.
-WORDS_KEPT = 200_000
+WORDS_KEPT = 500_000
 
-# Ids never span a single space between two visible characters.
-_BETWEEN = re.compile(r"(?<=\S)(?= \S)")
+# Ids never span the start of a single space, or either side of a single line end, between two
+# visible characters.
+_BETWEEN = re.compile(r"(?<=\S)(?=[ \n]\S)|(?<=\S\n)(?=\S)")
 
 
 def default_tokenizer() -> str:
