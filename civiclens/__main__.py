@@ -11,7 +11,6 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 
-from civiclens import presets
 from civiclens.plans.refresh import nightly_refresh
 from civiclens.session import build_session
 
@@ -20,8 +19,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="civiclens", description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", help="folder for the outputs (must not exist yet)")
-    parser.add_argument("as_of", nargs="?", default=presets.DEFAULT_AS_OF.isoformat(),
-                        help="report date, YYYY-MM-DD")
+    parser.add_argument("as_of", nargs="?", default=dt.date.today().isoformat(),
+                        help="report date, YYYY-MM-DD (today by default)")
     parser.add_argument("--publish", default=None,
                         help="folder kept across runs for the per-category outputs")
     args = parser.parse_args(argv)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from civiclens.presets import MONTH_LABELS, NEWS_MONTHS
 
-_PERIOD = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+_PERIOD = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def ts_literal(value: dt.date | dt.datetime) -> Column:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from civiclens.functions.text import strip_space
 
 # Optional sign, ASCII digits, at most one dot; no exponent, NaN or infinity.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 # Unsigned ASCII digits with at most one dot (the permit cost rule).
-COST_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+COST_NUMBER = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def is_plain_decimal(c: Column) -> Column:
@@ -33,5 +33,6 @@ def cost_label(c: Column, null_label: str = "0", unknown: str = "Unknown") -> Co
     """Whole units with thousands commas (ties to even); ``unknown`` for text
     that is not a number, ``null_label`` for NULL."""
     return (F.when(c.isNull(), F.lit(null_label))
-            .when(c.rlike(COST_NUMBER), F.format_number(c.try_cast("double"), 0))
+            .when(c.rlike(COST_NUMBER), F.coalesce(
+                F.format_number(c.try_cast("decimal(38,6)"), 0), F.format_number(c.try_cast("double"), 0)))
             .otherwise(F.lit(unknown)))

@@ -132,7 +132,7 @@ def county_panel(county: DataFrame, counties: list[str] | None = None,
     check = F.when(F.col("__n") > 1, F.raise_error(F.lit("repeated county and month in panel")))
     return cells.select("date", "county",
                         check.otherwise(F.col("price_per_sqft")).cast("double").alias("price_per_sqft"),
-                        F.col("median_price"))
+                        check.otherwise(F.col("median_price")).cast("double").alias("median_price"))
 
 
 def county_panel_all_counties(county: DataFrame, start: dt.date = presets.COUNTY_START) -> DataFrame:

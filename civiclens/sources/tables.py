@@ -26,10 +26,9 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     """Read table ``name`` as a stream of the files that land under ``base_dir``
     (``<name>.parquet``, or more files named ``<name>*.parquet``).
 
-    The file name filter lets one landing folder hold several tables.
+    A table may be a file or a folder of files; one landing folder may hold several tables.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}*.parquet")

@@ -31,7 +31,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from civiclens.operators import current_versions
 from civiclens.schemas import SERVICE_REQUESTS
 from civiclens.sources import fs
-from civiclens.sources.served import commit_parts, read_part
+from civiclens.sources.served import commit_parts, latest_note, read_part
 from civiclens.sources.tables import stream_table
 
 # The functions below run in Python workers; ship them with the job by value so
@@ -120,8 +120,9 @@ def apply_changes(changes: DataFrame, batch_id: int, root: str) -> None:
         (changes.where(F.col("change") > 0).drop("change").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{root}/changes"))
-        marker = f"{root}/counted/{batch_id}"
-        if fs.exists(spark, marker):
+        # The counts carry the id of their last batch: a batch that runs again isn't counted twice.
+        counted = latest_note(spark, f"{root}/counts")
+        if counted and int(counted) >= batch_id:
             return
         ts = F.col("requested_datetime")
         deltas = (changes.where(ts.isNotNull())
@@ -131,8 +132,7 @@ def apply_changes(changes: DataFrame, batch_id: int, root: str) -> None:
         keys = ["service_name", "year", "month"]
         merged = (counts.unionByName(deltas).groupBy(*keys)
                   .agg(F.sum("cases").cast("long").alias("cases")).where(F.col("cases") != 0))
-        commit_parts(spark, f"{root}/counts", {"data": merged})
-        fs.write_text(spark, marker, str(batch_id))
+        commit_parts(spark, f"{root}/counts", {"data": merged}, note=str(batch_id))
     finally:
         changes.unpersist()
 

@@ -231,7 +231,7 @@ def test_deep_page_matches_top_k_page(spark, sf001):
 
 
 def test_request_tooltip_escapes_markup_and_colours_status(spark):
-    from civiclens.plans.labels import request_tooltip
+    from civiclens.plans.labels import ACTIVE_COLOUR, DONE_COLOUR, request_tooltip
     # made-up feed row whose text carries markup that must not reach the page as HTML
     df = spark.createDataFrame(
         [("Closed", "<script>x</script>", "1 MAIN ST", "mission", "Jan. 2, 2025, noon"),
@@ -240,5 +240,23 @@ def test_request_tooltip_escapes_markup_and_colours_status(spark):
         "reported_datetime string")
     closed, opened = [r[0] for r in df.select(request_tooltip()).collect()]
     assert "&lt;script&gt;x&lt;/script&gt;" in closed and "<script>" not in closed
-    assert 'color:#4a4">Closed' in closed and "1 Main St" in closed and "Mission" in closed
-    assert 'color:#d44">Open' in opened and "Tom &amp; Jerry&#39;s" in opened
+    assert f'color:{DONE_COLOUR}">Closed' in closed and "1 Main St \u00b7 Mission" in closed
+    assert f'color:{ACTIVE_COLOUR}">Open' in opened and "Tom &amp; Jerry&#39;s" in opened
+
+
+def test_permit_tooltip_has_currency_only_for_numbers(spark):
+    from civiclens.plans.labels import permit_tooltip
+    df = spark.createDataFrame([("issued", "1,200"), ("issued", "Unknown")], "category string, estimated_cost string")
+    for name in ("permit_type_definition", "status", "address", "neighborhood", "issued_datetime", "completed_datetime"):
+        df = df.withColumn(name, F.lit("otc"))
+    known, unknown = [r[0] for r in df.select(permit_tooltip()).collect()]
+    assert "$1,200" in known and "$" not in unknown
+
+
+def test_numbers_and_periods_end_with_their_last_digit(spark):
+    from civiclens.functions.dates import parse_period
+    from civiclens.functions.numbers import cost_label, plain_decimal
+    df = spark.createDataFrame([("100\n", "202001\n"), ("9007199254740993", "202001")], "cost string, period string")
+    first, second = df.select(cost_label(F.col("cost")), parse_period(F.col("period")).isNull()).collect()
+    assert tuple(first) == ("Unknown", True)
+    assert tuple(second) == ("9,007,199,254,740,993", False)

@@ -119,3 +119,16 @@ def test_hot_case_with_ties_matches_batch_current_versions(spark, scratch):
     cur = current_versions(rows.repartition(7), "service_request_id", "updated_datetime")
     assert sorted_rows(requests.current_state(spark, root)) == sorted_rows(cur.select(*requests.UPSERT_COLUMNS))
     assert sorted_rows(requests.monthly_counts(spark, root)) == sorted_rows(service_monthly_counts(cur))
+
+
+def test_batch_that_runs_again_is_counted_once(spark, scratch):
+    changes = table(spark, "service_requests", BATCHES[0][:1]).selectExpr("*", "1L as change")
+    for _ in range(2):
+        requests.apply_changes(changes, 0, scratch)
+    assert [row.cases for row in requests.monthly_counts(spark, scratch).collect()] == [1]
+
+
+def test_stream_reads_a_table_that_is_a_folder(spark, scratch):
+    land(f"{scratch}/in/service_requests.parquet", "part", 0, SERVICE_REQUESTS, BATCHES[0])
+    requests.start_request_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state").awaitTermination()
+    assert requests.current_state(spark, f"{scratch}/out").count() == 2
