@@ -124,8 +124,15 @@ def ap_date_range(start: Column, end: Column) -> Column:
 
 
 def long_datetime(c: Column) -> Column:
-    """``January 02, 2025 01:38 PM`` (wall clock, no zone shift)."""
-    return F.date_format(c, "MMMM dd, yyyy hh:mm a")
+    """``January 02, 2025 01:38 PM`` (wall clock, no zone shift).
+
+    ``date_format`` would read the time in the session's zone and move one
+    that a daylight-saving gap skips, so only the date goes through it.
+    """
+    hour = F.lpad(F.when(F.hour(c) % 12 == 0, 12).otherwise(F.hour(c) % 12).cast("string"), 2, "0")
+    minute = F.lpad(F.minute(c).cast("string"), 2, "0")
+    return F.concat(long_date(F.to_date(c)), F.lit(" "), hour, F.lit(":"), minute,
+                    F.when(F.hour(c) < 12, F.lit(" AM")).otherwise(F.lit(" PM")))
 
 
 def long_date(c: Column) -> Column:

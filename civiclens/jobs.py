@@ -22,6 +22,7 @@ from civiclens.plans import feeds, housing, ingest, labels, refresh, state, summ
 from civiclens.plans.inputs import load, load_current_requests
 from civiclens.session import run_folder
 from civiclens.sources.sinks import publish_partitions, snapshot_archive
+from civiclens.sources.tables import table_path
 from civiclens.streaming import anchors as anchor_stream
 from civiclens.streaming import requests as request_stream
 from civiclens.streaming import snapshots as snapshot_stream
@@ -31,18 +32,19 @@ INPUT_TABLES = EVENT_TABLES + ["metro_inventory", "county_inventory"]
 HOUSING_SOURCES = ["metro_inventory", "county_inventory"]
 
 
-def _cur(spark: SparkSession, d: str) -> DataFrame:
-    return load_current_requests(spark, d)
+def _cur(spark: SparkSession, d: str, through: str | None = None) -> DataFrame:
+    """Current 311 cases; jobs name the last column they need to keep the shuffle narrow."""
+    return load_current_requests(spark, d, through)
 
 
 # --- trends ---------------------------------------------------------------------------------
 
 def service_request_trends(spark: SparkSession, d: str) -> DataFrame:
-    return trends.service_request_trends(_cur(spark, d))
+    return trends.service_request_trends(_cur(spark, d, "service_subtype"))
 
 
 def service_name_trends(spark: SparkSession, d: str) -> DataFrame:
-    return trends.service_name_trends(_cur(spark, d))
+    return trends.service_name_trends(_cur(spark, d, "service_name"))
 
 
 def incident_trends(spark: SparkSession, d: str) -> DataFrame:
@@ -58,12 +60,16 @@ def business_opening_trends(spark: SparkSession, d: str) -> DataFrame:
 
 
 def trend_windows(spark: SparkSession, d: str) -> DataFrame:
-    return trends.trend_windows(_cur(spark, d), load(spark, d, "incidents"),
+    return trends.trend_windows(_cur(spark, d, "requested_datetime"), load(spark, d, "incidents"),
                                 load(spark, d, "permits"), load(spark, d, "businesses"))
 
 
 def series_recency_rank(spark: SparkSession, d: str) -> DataFrame:
-    return trends.series_recency_rank(_cur(spark, d))
+    return trends.series_recency_rank(_cur(spark, d, "service_subtype"))
+
+
+def trend_revisions(spark: SparkSession, d: str) -> DataFrame:
+    return trends.trend_revisions(load(spark, d, "service_requests"))
 
 
 # --- feeds ----------------------------------------------------------------------------------
@@ -101,7 +107,11 @@ def business_activity_feed(spark: SparkSession, d: str) -> DataFrame:
 
 
 def feed_coverage_counts(spark: SparkSession, d: str) -> DataFrame:
-    return feeds.feed_coverage_counts(_cur(spark, d), load(spark, d, "incidents"))
+    return feeds.feed_coverage_counts(_cur(spark, d, "service_details"), load(spark, d, "incidents"))
+
+
+def location_feed_coverage(spark: SparkSession, d: str) -> DataFrame:
+    return feeds.location_feed_coverage(load(spark, d, "permits"), load(spark, d, "businesses"))
 
 
 def feed_captions(spark: SparkSession, d: str) -> DataFrame:
@@ -136,15 +146,15 @@ def feed_publish(spark: SparkSession, d: str) -> DataFrame:
 # --- labels ---------------------------------------------------------------------------------
 
 def request_address_labels(spark: SparkSession, d: str) -> DataFrame:
-    return labels.request_address_labels(_cur(spark, d))
+    return labels.request_address_labels(_cur(spark, d, "address"))
 
 
 def request_time_labels(spark: SparkSession, d: str) -> DataFrame:
-    return labels.request_time_labels(_cur(spark, d))
+    return labels.request_time_labels(_cur(spark, d, "requested_datetime"))
 
 
 def request_text_labels(spark: SparkSession, d: str) -> DataFrame:
-    return labels.request_text_labels(_cur(spark, d))
+    return labels.request_text_labels(_cur(spark, d, "neighborhoods_sffind_boundaries"))
 
 
 def permit_address_labels(spark: SparkSession, d: str) -> DataFrame:
@@ -171,11 +181,11 @@ def service_request_current(spark: SparkSession, d: str) -> DataFrame:
 
 
 def request_category_tags(spark: SparkSession, d: str) -> DataFrame:
-    return summaries.request_category_tags(_cur(spark, d))
+    return summaries.request_category_tags(_cur(spark, d, "service_details"))
 
 
 def service_monthly_counts(spark: SparkSession, d: str) -> DataFrame:
-    return summaries.service_monthly_counts(_cur(spark, d))
+    return summaries.service_monthly_counts(_cur(spark, d, "service_name"))
 
 
 def incident_district_monthly_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -183,7 +193,7 @@ def incident_district_monthly_counts(spark: SparkSession, d: str) -> DataFrame:
 
 
 def period_counts(spark: SparkSession, d: str) -> DataFrame:
-    return summaries.period_counts(_cur(spark, d))
+    return summaries.period_counts(_cur(spark, d, "requested_datetime"))
 
 
 def category_breakdown(spark: SparkSession, d: str) -> DataFrame:
@@ -191,7 +201,7 @@ def category_breakdown(spark: SparkSession, d: str) -> DataFrame:
 
 
 def neighborhood_category_monthly(spark: SparkSession, d: str) -> DataFrame:
-    return summaries.neighborhood_category_monthly(_cur(spark, d))
+    return summaries.neighborhood_category_monthly(_cur(spark, d, "neighborhoods_sffind_boundaries"))
 
 
 def business_openings_by_neighborhood(spark: SparkSession, d: str) -> DataFrame:
@@ -211,15 +221,19 @@ def incident_report_delays(spark: SparkSession, d: str) -> DataFrame:
 
 
 def service_conditional_summary(spark: SparkSession, d: str) -> DataFrame:
-    return summaries.service_conditional_summary(_cur(spark, d))
+    return summaries.service_conditional_summary(_cur(spark, d, "service_name"))
 
 
 def clock_window_counts(spark: SparkSession, d: str) -> DataFrame:
-    return summaries.clock_window_counts(_cur(spark, d))
+    return summaries.clock_window_counts(_cur(spark, d, "service_name"))
 
 
 def newest_requests_page(spark: SparkSession, d: str) -> DataFrame:
-    return summaries.newest_requests_page(_cur(spark, d))
+    return summaries.newest_requests_page(_cur(spark, d, "service_name"))
+
+
+def request_hotspots(spark: SparkSession, d: str) -> DataFrame:
+    return summaries.request_hotspots(_cur(spark, d, "address"))
 
 
 def invalid_coordinates(spark: SparkSession, d: str) -> DataFrame:
@@ -227,7 +241,8 @@ def invalid_coordinates(spark: SparkSession, d: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, d: str) -> DataFrame:
-    return summaries.validation_report({t: load(spark, d, t) for t in INPUT_TABLES})
+    """Every column as stored, so that missing and additional columns show."""
+    return summaries.validation_report({t: spark.read.parquet(table_path(d, t)) for t in INPUT_TABLES})
 
 
 def quality_report(spark: SparkSession, d: str) -> DataFrame:

@@ -14,17 +14,22 @@ from civiclens.functions import ts_literal
 def validation_report(table: DataFrame, table_name: str, required: list[str]) -> DataFrame:
     """One row per column of ``table``: required flag, row count, NULL count and
     share.  Empty strings and NaN are values, not NULLs.  One pass, one row of
-    partial counts per task."""
+    partial counts per task.
+
+    ``table`` should have its stored schema.  A required column that it lacks
+    gets a row too, with NULL for the NULL count and share."""
     cols = table.columns
     counts = table.agg(F.count(F.lit(1)).alias("__rows"),
                        *[F.count_if(F.col(c).isNull()).alias(f"__n{i}") for i, c in enumerate(cols)])
+    nulls = {c: F.col(f"__n{i}") for i, c in enumerate(cols)}
+    nulls |= {c: F.lit(None).cast("bigint") for c in required if c not in cols}
     entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(c in required).alias("required"),
-                                 F.col(f"__n{i}").alias("nulls")) for i, c in enumerate(cols)])
+                                 n.alias("nulls")) for c, n in nulls.items()])
     out = counts.select(F.col("__rows").alias("rows"), F.inline(entries))
     return out.select(F.lit(table_name).alias("table_name"), "column_name", "required",
                       F.col("rows").cast("bigint").alias("rows"),
                       F.col("nulls").cast("bigint").alias("nulls"),
-                      F.when(F.col("rows") == 0, F.lit(0.0))
+                      F.when((F.col("rows") == 0) & F.col("nulls").isNotNull(), 0.0)
                       .otherwise(F.col("nulls") / F.col("rows")).alias("null_share"))
 
 

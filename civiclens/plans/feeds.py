@@ -347,6 +347,33 @@ def feed_coverage_counts(current: DataFrame, incidents: DataFrame,
         F.coalesce("all_time", F.lit(0)).cast("bigint").alias("all_time"))
 
 
+def location_feed_coverage(permits: DataFrame, businesses: DataFrame,
+                           as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
+    """Permits per milestone, and business openings, that have a location: those
+    inside the feed's window and those of all time; 0 when nothing matches."""
+    located = F.col("location").isNotNull().alias("located")
+    events = permit_events(permits)
+    openings = home_city_locations(businesses)
+    parts = {
+        "permits": (events.select("category", F.col("record_id").alias("id"), "event_datetime", located),
+                    permit_windows(events, as_of)),
+        "businesses": (openings.select(F.lit("openings").alias("category"), F.col("ttxid").alias("id"),
+                                       F.col("location_start_date").alias("event_datetime"), located),
+                       business_windows(openings, as_of)),
+    }
+    out = None
+    for feed, (rows, windows) in parts.items():
+        counts = (rows.where("located").join(F.broadcast(windows), "category")
+                  .select("category", "id", _in_window("event_datetime").alias("inside")).distinct()
+                  .groupBy("category").agg(F.count_if("inside").alias("in_window"),
+                                           F.count(F.lit(1)).alias("all_time")))
+        part = (windows.select("category").join(F.broadcast(counts), "category", "left")
+                .fillna(0, ["in_window", "all_time"])
+                .select(F.lit(feed).alias("feed"), "category", "in_window", "all_time"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def _captions(feed: str, rows: DataFrame, windows: DataFrame, as_of: dt.date,
               templates: Mapping[str, str] | None) -> DataFrame:
     counts = rows.groupBy("category").agg(F.count(F.lit(1)).alias("__n"))
@@ -358,8 +385,8 @@ def _captions(feed: str, rows: DataFrame, windows: DataFrame, as_of: dt.date,
     if overrides:
         template = F.coalesce(F.create_map(*[F.lit(x) for kv in overrides.items() for x in kv])
                               [F.col("category")], template)
-    out = (windows.join(counts, "category", "left")
-           .withColumn("count_label", F.format_number(F.coalesce(F.col("__n"), F.lit(0)), 0))
+    out = (windows.join(counts, "category")
+           .withColumn("count_label", F.format_number(F.col("__n"), 0))
            .withColumn("date_label", date_label))
     caption = F.replace(template, F.lit("{count}"), F.col("count_label"))
     caption = F.replace(F.replace(caption, F.lit("{date_range}"), F.col("date_label")),
@@ -372,7 +399,7 @@ def _captions(feed: str, rows: DataFrame, windows: DataFrame, as_of: dt.date,
 def feed_captions(current: DataFrame, incidents: DataFrame, permits: DataFrame,
                   businesses: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
                   templates: Mapping[str, str] | None = None) -> DataFrame:
-    """One caption per feed and category: row count, window date(s), note.
+    """One caption per feed and category with rows: row count, window date(s), note.
 
     ``templates`` maps a category to its own sentence, replacing the feed's default.
     """

@@ -13,13 +13,14 @@ from civiclens.operators import current_versions
 from civiclens.sources.tables import read_table
 
 
-def current_requests(requests: DataFrame) -> DataFrame:
-    """The current version of every 311 case (latest ``updated_datetime``)."""
-    return current_versions(requests, "service_request_id", "updated_datetime")
+def current_requests(requests: DataFrame, through: str | None = None) -> DataFrame:
+    """The current version of every 311 case (latest ``updated_datetime``), with
+    its columns up to ``through``."""
+    return current_versions(requests, "service_request_id", "updated_datetime", through)
 
 
-def load_current_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current_requests(read_table(spark, base_dir, "service_requests"))
+def load_current_requests(spark: SparkSession, base_dir: str, through: str | None = None) -> DataFrame:
+    return current_requests(read_table(spark, base_dir, "service_requests"), through)
 
 
 def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:

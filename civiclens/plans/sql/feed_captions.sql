@@ -1,4 +1,4 @@
--- One caption per feed and category: row count, window date or range, and update note.
+-- One caption per feed and category with rows: row count, window date or range, and update note.
 WITH req_cur AS (
   SELECT * FROM service_requests
   QUALIFY row_number() OVER (
@@ -165,3 +165,4 @@ SELECT feed, category, count_label, date_label,
        replace(replace(replace(template, '{count}', count_label), '{date_range}', date_label), '{date}', date_label) AS caption,
        'Data updated on ' || ['Jan.','Feb.','March','April','May','June','July','Aug.','Sept.','Oct.','Nov.','Dec.'][month(DATE '2025-12-01')] || ' ' || day(DATE '2025-12-01') || ', ' || year(DATE '2025-12-01') AS note
 FROM caps
+WHERE count_label <> '0'

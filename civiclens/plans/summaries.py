@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclens import presets
-from civiclens.functions import cost_value, days_between, hours_between, strip_space, ts_literal
+from civiclens.functions import (at_time, cost_value, days_between, hours_between, street_label, strip_space,
+                                 ts_literal)
 from civiclens.functions.numbers import PLAIN_DECIMAL
 from civiclens.operators import (category_breakdown as _breakdown, conditional_summary,
                                  distinct_by_key, grouped_summary,
@@ -148,33 +149,47 @@ def clock_window_counts(current: DataFrame, as_of: dt.datetime = DEFAULT_CLOCK)
         F.count_if(month).alias("this_month"))
 
 
-# Beyond this many rows a page is cut from a range-partitioned sort instead of
-# a per-task top-k, so no task holds more than its own share of the order.
-TOP_K_ROWS = 100_000
-
-
 def newest_requests_page(current: DataFrame, limit: int = 1000, offset: int = 0) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` of the cases ordered newest first
     (NULL times last), ties broken by case id.
 
-    For shallow pages ``orderBy().offset().limit()`` runs as a per-partition
-    top-k and a merge, so only ``offset + limit`` rows per task move.  Deeper
-    pages sort the whole table with range partitioning and number rows by
-    partition (``zipWithIndex``), which bounds every task by its partition.
+    Cases are counted per hour of request.  Running totals over the hours
+    (a table that grows with time, not with cases) tell which hours the page
+    touches, and only their cases are sorted, hour by hour.
     """
-    order = [F.col("requested_datetime").desc_nulls_last(), F.col("service_request_id").asc()]
+    ts = F.col("requested_datetime")
     cols = ["service_request_id", "requested_datetime", "service_name"]
-    rows = current.select(*cols)
-    if offset + limit <= TOP_K_ROWS:
-        page = rows.orderBy(*order).offset(offset).limit(limit)
-        w = Window.orderBy(*order)
-        return page.select((F.row_number().over(w) + F.lit(offset)).cast("bigint").alias("position"),
-                           *cols)
-    spark = current.sparkSession
-    numbered = rows.orderBy(*order).rdd.zipWithIndex().map(lambda p: (p[1] + 1, *p[0]))
-    schema = f"position bigint, {', '.join(f'{f.name} {f.dataType.simpleString()}' for f in rows.schema.fields)}"
-    out = spark.createDataFrame(numbered, schema)
-    return out.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
+    rows = current.select(*cols, F.to_date(ts).alias("__day"), F.hour(ts).alias("__hour"))
+    newest_first = (Window.orderBy(F.desc_nulls_last("day"), F.desc_nulls_last("hour"))
+                    .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hours = (rows.groupBy(F.col("__day").alias("day"), F.col("__hour").alias("hour"))
+             .agg(F.count(F.lit(1)).alias("cases"))
+             .withColumn("up_to", F.sum("cases").over(newest_first))
+             .withColumn("before", F.col("up_to") - F.col("cases"))
+             .where((F.col("up_to") > offset) & (F.col("before") < offset + limit)))
+    # every hour kept holds a row of the page, so there are at most ``limit`` of them
+    same_hour = F.col("__day").eqNullSafe(F.col("day")) & F.col("__hour").eqNullSafe(F.col("hour"))
+    in_hour = Window.partitionBy("__day", "__hour").orderBy(ts.desc_nulls_last(), "service_request_id")
+    position = (F.col("before") + F.row_number().over(in_hour)).cast("bigint")
+    return (rows.join(F.broadcast(hours), same_hour).select(position.alias("position"), *cols)
+            .where((F.col("position") > offset) & (F.col("position") <= offset + limit)))
+
+
+def request_hotspots(current: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` addresses with the most cases per map category, over the twelve
+    complete months before the newest case's month; ties rank by address."""
+    ts = F.col("requested_datetime")
+    month = F.trunc(current.agg(F.max(ts).cast("date")).scalar(), "month")
+    recent = current.where((ts >= at_time(F.add_months(month, -12))) & (ts < at_time(month)))
+    rows = (tag_categories(recent, presets.REQUEST_FEED_CATEGORIES)
+            .withColumn("address", street_label(F.col("address"))).where(F.col("address") != ""))
+    counts = rows.groupBy("category", "address").agg(
+        F.count(F.lit(1)).alias("cases"), F.count_if(F.col("closed_date").isNull()).alias("open_cases"),
+        F.max(ts).alias("last_requested"))
+    # Spark keeps only the first k rows of each task before it shuffles for the rank
+    most = Window.partitionBy("category").orderBy(F.desc("cases"), "address")
+    return (counts.withColumn("rank", F.row_number().over(most)).where(F.col("rank") <= k)
+            .select("category", "rank", "address", "cases", "open_cases", "last_requested"))
 
 
 def _coordinate_reason(lat: str, lon: str):

@@ -24,6 +24,7 @@ from civiclens.operators import (alias_filter, category_frame, clamp_future_anch
                                  scalar_anchor, tag_categories, trailing_years_start,
                                  year_count_matrix)
 from civiclens.plans.feeds import permit_events
+from civiclens.plans.inputs import current_requests
 
 
 def _as_of(as_of: dt.date) -> Column:
@@ -109,6 +110,30 @@ def series_recency_rank(current: DataFrame, as_of: dt.date = presets.DEFAULT_AS_
                                                             "is_newest", "slot")
 
 
+def trend_revisions(requests: DataFrame,
+                    known_at: dt.datetime = dt.datetime(2025, 10, 1)) -> DataFrame:
+    """Months of the 311 trend categories whose count has changed since ``known_at``.
+
+    ``requests`` holds every case version.  Counts as known then come from the
+    versions updated before ``known_at``, counts as known now from all; whole
+    months before that of ``known_at`` are compared.
+    """
+    end = dt.datetime(known_at.year, known_at.month, 1)
+    ts = F.col("requested_datetime")
+
+    def counts(versions: DataFrame, name: str) -> DataFrame:
+        cases = current_requests(versions, through="service_subtype")
+        cases = cases.where((ts >= ts_literal(presets.TREND_START)) & (ts < ts_literal(end)))
+        return (tag_categories(cases, presets.REQUEST_TREND_CATEGORIES)
+                .groupBy("category", F.trunc(ts, "month").alias("month"))
+                .agg(F.count(F.lit(1)).alias(name)))
+
+    then = counts(requests.where(F.col("updated_datetime") < ts_literal(known_at)), "count_then")
+    both = then.join(counts(requests, "count_now"), ["category", "month"], "full")
+    return (both.fillna(0, ["count_then", "count_now"])
+            .withColumn("change", F.col("count_now") - F.col("count_then")).where("change <> 0"))
+
+
 # --- incidents --------------------------------------------------------------------------
 
 def incident_trend_window(incidents: DataFrame, as_of: dt.date) -> tuple[Column, Column]:
@@ -127,8 +152,8 @@ def incident_trends(incidents: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF
     _, last_day = incident_trend_window(incidents, as_of)
     ts = F.col("incident_date")
     rows = incidents.where((ts >= ts_literal(start)) & (ts <= at_time(last_day)))
-    rows = distinct_by_key(rows.select("row_id", "incident_date", "incident_category",
-                                       "incident_subcategory"), "row_id")
+    # distinct() hashes the short rows; dropping by key would sort them for their text columns
+    rows = rows.select("row_id", "incident_date", "incident_category", "incident_subcategory").distinct()
     rows = tag_categories(rows, presets.INCIDENT_GROUPS)
     return _matrix(rows, "incident_date", list(presets.INCIDENT_GROUPS),
                    presets.years_through(start, as_of))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 
 def _text_schema(schema: StructType) -> StructType:
@@ -18,11 +18,13 @@ def _text_schema(schema: StructType) -> StructType:
 
 
 def cast_text(name: str, kind) -> Column:
-    """Cast a text column to ``kind`` (ISO text for dates and wall-clock times)."""
+    """Cast a text column to ``kind`` (ISO text for dates and wall-clock times,
+    JSON text for nested values such as points)."""
     text = F.col(name)
-    simple = kind.simpleString()
-    if simple == "string":
+    if isinstance(kind, StringType):
         return text.alias(name)
+    if isinstance(kind, (ArrayType, StructType)):
+        return F.from_json(text, kind).alias(name)
     return text.try_cast(kind).alias(name)
 
 

@@ -38,9 +38,19 @@ from civiclens.sources.files import cast_text
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 class PagePartition(InputPartition):
-    def __init__(self, page: int):
+    """One page and the number of rows it must hold."""
+
+    def __init__(self, page: int, rows: int):
         super().__init__(page)
         self.page = page
+        self.rows = rows
+
+
+def _text(value) -> str | None:
+    """A record's value as text; nested values such as points as JSON."""
+    if isinstance(value, (dict, list)):
+        return json.dumps(value)
+    return None if value is None else str(value)
 
 
 class _HttpTransport:
@@ -130,14 +140,18 @@ class PortalReader(DataSourceReader):
 
     def partitions(self):
         total = _transport(self.options).count()
-        return [PagePartition(k) for k in range((total + self.page_size - 1) // self.page_size)]
+        return [PagePartition(first // self.page_size, min(self.page_size, total - first))
+                for first in range(0, total, self.page_size)]
 
     def read(self, partition: PagePartition):
         columns = self.schema.fieldNames()
         records = _transport(self.options).page(columns, partition.page * self.page_size,
                                                 self.page_size)
+        if len(records) < partition.rows:
+            raise ValueError(f"page {partition.page} of {self.options.get('endpoint')} has {len(records)} rows "
+                             f"where the count promised {partition.rows}")
         for record in records:
-            yield tuple(None if record.get(c) is None else str(record.get(c)) for c in columns)
+            yield tuple(_text(record.get(c)) for c in columns)
 
 
 class PortalDataSource(DataSource):

@@ -35,22 +35,17 @@ ANCHOR_SCHEMA = StructType([StructField("category", StringType()),
                             StructField("group_rows", LongType())])
 
 
-def first_copy_per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Drop repeated row ids within one input partition (rows sharing an id are
+def first_copy_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Drop repeated row ids within one Arrow batch (rows sharing an id are
     copies), a map-side combine before the shuffle into the de-duplication state."""
-    seen: set = set()
     for pdf in batches:
-        pdf = pdf.drop_duplicates(subset=["row_id"])
-        pdf = pdf[~pdf["row_id"].isin(seen)]
-        seen.update(pdf["row_id"].tolist())
-        if len(pdf):
-            yield pdf
+        yield pdf.drop_duplicates(subset=["row_id"])
 
 
 def group_anchor_stream(incidents: DataFrame) -> DataFrame:
     """Streaming aggregate of newest date and distinct rows per crime group."""
     rows = incidents.select(*_ROW_COLUMNS)
-    rows = rows.mapInPandas(first_copy_per_partition, rows.schema).dropDuplicates(["row_id"])
+    rows = rows.mapInPandas(first_copy_per_batch, rows.schema).dropDuplicates(["row_id"])
     return (tag_categories(rows, presets.INCIDENT_GROUPS).groupBy("category")
             .agg(F.max("incident_date").cast("date").alias("anchor_date"),
                  F.count(F.lit(1)).alias("group_rows")))

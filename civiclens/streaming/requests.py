@@ -86,28 +86,25 @@ def advance_case(key: tuple, batches: Iterator[pd.DataFrame],
     yield pd.DataFrame(out, columns=[*_COLS, "change"])
 
 
-def newest_per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep each case's newest version within one input partition (a map-side
-    combine before the shuffle into the keyed state)."""
-    best: dict = {}
+def newest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep each case's newest version within one Arrow batch (a map-side
+    combine before the shuffle into the keyed state, in bounded memory)."""
+    order = ["updated_datetime", *[c for c in _COLS if c != "updated_datetime"]]
     for pdf in batches:
-        for row in pdf[_COLS].itertuples(index=False, name=None):
-            row = _normal(row)
-            kept = best.get(row[0])
-            if kept is None or version_order(row) > version_order(kept):
-                best[row[0]] = row
-    if best:
-        yield pd.DataFrame(list(best.values()), columns=_COLS)
+        repeated = pdf["service_request_id"].duplicated(keep=False)
+        newest = (pdf[repeated].sort_values(order, na_position="first")
+                  .drop_duplicates("service_request_id", keep="last"))
+        yield pd.concat([pdf[~repeated], newest])[_COLS]
 
 
 def case_changes(stream: DataFrame) -> DataFrame:
     """Streaming +1/-1 version changes per case (stateful, keyed by case id).
 
-    Each input partition is first reduced to one row per case, so a case id
-    holding a large share of a batch reaches its state task as at most one
-    row per input partition.
+    Each Arrow batch is first reduced to one row per case, so a case id
+    holding a large share of the rows reaches its state task as at most one
+    row per Arrow batch (thousands of rows).
     """
-    reduced = stream.select(*_COLS).mapInPandas(newest_per_partition, SERVICE_REQUESTS)
+    reduced = stream.select(*_COLS).mapInPandas(newest_per_batch, SERVICE_REQUESTS)
     return reduced.groupBy("service_request_id").applyInPandasWithState(
         advance_case, CHANGE_SCHEMA, SERVICE_REQUESTS, "update", GroupStateTimeout.NoTimeout)
 

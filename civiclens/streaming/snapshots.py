@@ -47,7 +47,8 @@ def _process(batch: DataFrame, source: str, landing: str, root: str) -> None:
     newest = stamps[-1]
     new_log = log.unionByName(spark.createDataFrame([(source, s) for s in stamps],
                                                     LOG_SCHEMA)).distinct()
-    if done and done[0]["snapshot"] >= newest:
+    # More rows of the version last used mean that it landed in parts: build from it again.
+    if done and done[0]["snapshot"] > newest:
         commit_parts(spark, state_root, {"log": new_log, "progress": progress})
         return
     version = (spark.read.schema(schema).option("basePath", landing)

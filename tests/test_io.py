@@ -273,3 +273,45 @@ def test_command_line_refresh(spark, data_root, scratch, capsys):
     assert printed["trends/service_requests"] == "60" and "source_state" in printed
     assert os.path.isdir(os.path.join(scratch, "kept", "feeds", "requests"))
     assert os.path.isdir(os.path.join(out, "source_state"))
+
+
+def test_points_survive_json_records(spark, scratch):
+    from civiclens.schemas import PERMITS
+    from civiclens.sources.files import json_records_scan
+    rows = table(spark, "permits", [{"record_id": 1, "location": ("Point", [-122.4, 37.7])}, {"record_id": 2, "location": None}])
+    path = os.path.join(scratch, "records")
+    rows.select(F.col("record_id").cast("string"), "location").write.json(path)
+    assert rows_of(json_records_scan(spark, path, PERMITS)) == rows_of(rows)
+
+
+def test_portal_pages_keep_points_and_must_be_whole(monkeypatch):
+    import json
+
+    from civiclens.schemas import PERMITS
+    from civiclens.sources import paged_api
+
+    class Pages:
+        """A made-up portal that promises three rows and serves two."""
+
+        def count(self):
+            return 3
+
+        def page(self, columns, offset, limit):
+            return [{"record_id": 1, "location": {"type": "Point", "coordinates": [-122.4, 37.7]}}, {"record_id": 2}][offset:offset + limit]
+
+    monkeypatch.setattr(paged_api, "_transport", lambda options: Pages())
+    reader = paged_api.PortalReader({"page_size": "2"}, PERMITS)
+    whole, short = reader.partitions()
+    first, second = reader.read(whole)
+    assert json.loads(first[-1]) == {"type": "Point", "coordinates": [-122.4, 37.7]} and second[-1] is None
+    with pytest.raises(ValueError, match="promised 1"):
+        list(reader.read(short))
+
+
+def test_version_that_lands_in_parts_ends_complete(spark, scratch):
+    landing, root, ckpt = (os.path.join(scratch, name) for name in ("landing", "state", "ckpt"))
+    version = _metro_version(spark, "20250201T000000Z", 2.0)
+    for month in ("202001", "202002"):
+        version.where(F.col("month_date_yyyymm") == month).write.mode("append").partitionBy("snapshot").parquet(landing)
+        snapshots.start_snapshot_stream(spark, "metro_inventory", landing, root, ckpt).awaitTermination()
+    assert [r.rows_written for r in snapshots.refresh_progress(spark, root, ["metro_inventory"]).collect()] == [8]

@@ -215,19 +215,77 @@ def test_parse_timestamp(spark):
     assert [r[0] for r in df.select(parse_timestamp(F.col("v"))).collect()] == [T(2025, 1, 2, 13, 38), None, None]
 
 
-def test_deep_page_matches_top_k_page(spark, sf001):
-    from civiclens.plans import summaries
-    from civiclens.plans.inputs import load_current_requests
-    cur = load_current_requests(spark, sf001)
-    shallow = summaries.newest_requests_page(cur, limit=50, offset=20)
-    old = summaries.TOP_K_ROWS
-    summaries.TOP_K_ROWS = 0
+@pytest.mark.parametrize("offset", [0, 20, 95, 1000])
+def test_pages_match_a_full_sort_at_every_depth(spark, offset):
+    from civiclens.plans.summaries import newest_requests_page
+    rows = [{"service_request_id": i, "service_name": "Noise",
+             "requested_datetime": None if i % 9 == 0 else T(2025, 1, 1 + i % 3, i % 5, i % 2)} for i in range(120)]
+    wanted = sorted(rows, key=lambda r: (r["requested_datetime"] is None, -(r["requested_datetime"] or T(1970, 1, 2)).timestamp(),
+                                         r["service_request_id"]))
+    page = newest_requests_page(table(spark, "service_requests", rows), limit=50, offset=offset)
+    assert [(r.position, r.service_request_id) for r in page.orderBy("position").collect()] == [
+        (at + 1, r["service_request_id"]) for at, r in enumerate(wanted)][offset:offset + 50]
+
+
+def test_narrow_versions_equal_full_ones(spark):
+    # equal update times: the rows themselves settle which version counts
+    rows = table(spark, "service_requests", [
+        {"service_request_id": i % 7, "updated_datetime": T(2025, 1, 1), "service_name": f"Name {i % 3}",
+         "status_notes": [None, "a", "b"][i % 3], "lat": str(i)} for i in range(60)])
+    full = current_versions(rows, "service_request_id", "updated_datetime")
+    narrow = current_versions(rows, "service_request_id", "updated_datetime", through="service_name")
+    assert narrow.columns[-1] == "service_name"
+    assert sorted(narrow.collect(), key=repr) == sorted(full.select(*narrow.columns).collect(), key=repr)
+
+
+def test_validation_reports_missing_and_additional_columns(spark):
+    from civiclens.operators import validation_report
+    report = validation_report(spark.createDataFrame([(1, None), (2, "x")], "row_id long, extra string"), "incidents", ["incident_date"])
+    assert {r.column_name: (r.required, r.rows, r.nulls) for r in report.collect()} == {
+        "row_id": (False, 2, 0), "extra": (False, 2, 1), "incident_date": (True, 2, None)}
+
+
+def test_long_datetime_in_a_daylight_saving_gap(spark):
+    from civiclens.functions import long_datetime
+    df = spark.createDataFrame([(T(2025, 3, 9, 2, 30),), (T(2025, 3, 9, 12, 5),), (None,)], "v timestamp_ntz")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     try:
-        deep = summaries.newest_requests_page(cur, limit=50, offset=20)
-        assert [tuple(r) for r in deep.orderBy("position").collect()] == \
-            [tuple(r) for r in shallow.orderBy("position").collect()]
+        assert [r[0] for r in df.select(long_datetime(F.col("v"))).collect()] == [
+            "March 09, 2025 02:30 AM", "March 09, 2025 12:05 PM", None]
     finally:
-        summaries.TOP_K_ROWS = old
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_trend_revisions_follow_moved_and_late_cases(spark):
+    from civiclens.plans.trends import trend_revisions
+    def case(i, updated, requested, name):
+        return {"service_request_id": i, "updated_datetime": updated, "requested_datetime": requested, "service_name": name}
+    rows = [case(1, T(2025, 5, 2), T(2025, 5, 1), "Graffiti"), case(1, T(2025, 11, 1), T(2025, 5, 1), "Tree Maintenance"),
+            case(2, T(2025, 11, 2), T(2025, 4, 1), "Graffiti"), case(3, T(2025, 4, 2), T(2025, 4, 2), "Encampment")]
+    found = {(r.category, r.month.month): (r.count_then, r.count_now, r.change)
+             for r in trend_revisions(table(spark, "service_requests", rows + rows[:1])).collect()}
+    assert found == {("graffiti", 5): (1, 0, -1), ("tree_maintenance", 5): (0, 1, 1), ("graffiti", 4): (0, 1, 1)}
+
+
+def test_hotspots_rank_addresses_of_complete_months(spark):
+    from civiclens.plans.summaries import request_hotspots
+    places = ["1 A ST, X", "1 a st", "2 B ST", None, ", CA"]
+    rows = [{"service_request_id": i, "service_name": "Tree Maintenance", "requested_datetime": T(2025, 3, 1 + i),
+             "address": place} for i, place in enumerate(places)]
+    rows.append({"service_request_id": 9, "service_name": "Tree Maintenance", "requested_datetime": T(2025, 4, 2), "address": "2 B ST"})
+    found = [tuple(r)[:5] for r in request_hotspots(table(spark, "service_requests", rows)).orderBy("rank").collect()]
+    assert found == [("tree_maintenance", 1, "1 A ST", 2, 2), ("tree_maintenance", 2, "2 B ST", 1, 1)]
+
+
+def test_location_coverage_counts_only_located_rows(spark):
+    from civiclens.plans.feeds import location_feed_coverage
+    spot = ("Point", [-122.4, 37.7])
+    permits = table(spark, "permits", [{"record_id": 1, "issued_date": T(2025, 6, 9), "location": spot}] * 2 + [
+        {"record_id": 2, "issued_date": T(2025, 6, 10), "location": None}, {"record_id": 3, "issued_date": T(2020, 1, 1), "location": spot}])
+    businesses = table(spark, "businesses", [{"ttxid": "a", "city": "SF", "location_start_date": T(2027, 1, 1), "location": spot}])
+    found = {r.category: (r.in_window, r.all_time) for r in location_feed_coverage(permits, businesses).collect()}
+    assert found == {"issued": (1, 2), "completed": (0, 0), "openings": (0, 1)}
 
 
 def test_request_tooltip_escapes_markup_and_colours_status(spark):
