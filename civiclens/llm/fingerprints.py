@@ -2,8 +2,8 @@
 
 A run of ``K`` bytes is an anchor if the smallest hash of its inner runs of ``S`` bytes lies at its
 first or last one.  That depends on the run alone, so an edit changes only the anchors it touches,
-and equal passages have the same anchors wherever they stand.  The fingerprint is the ``KEPT``
-smallest anchor hashes; two fingerprints estimate how many anchors the texts share.
+and equal passages have the same anchors wherever they stand.  The fingerprint has every anchor with
+its place; two texts are as alike as the share of their anchors that match in the same order.
 
 Neighbouring documents are found by range: documents are dealt into ranges of ids, each range also
 gets the first document of the next, and a task reads its ranges in order.
@@ -12,7 +12,10 @@ gets the first document of the next, and a task reads its ranges in order.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,8 @@ from pyspark.sql import functions as F
 from civiclens.llm.words import mix
 
 K, S = 16, 6
-KEPT = 64
+#: A batch of results ends after this many bytes of text.
+BATCH_BYTES = 4 << 20
 _FIRST = -2**63
 
 
@@ -46,17 +50,55 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return found, (mix(eight[found] ^ mix(eight[found + 8])) >> np.uint64(32)).astype(np.uint32)
 
 
-def fingerprint(text: bytes) -> np.ndarray:
-    """The smallest distinct anchor hashes, ascending."""
-    return np.unique(anchors(text)[1])[:KEPT]
+def fingerprint(places: np.ndarray, hashes: np.ndarray) -> str:
+    """All anchors in order, ten hex digits each: two for the distance from the anchor before (or from
+    the start), which is at most ``K - S`` bytes, and eight for the hash."""
+    listed = np.empty(len(places), [("step", "u1"), ("hash", ">u4")])
+    listed["step"], listed["hash"] = np.diff(places, prepend=0), hashes
+    return listed.tobytes().hex()
+
+
+def matches(one: np.ndarray, other: np.ndarray) -> int:
+    """The most anchors that can be paired with equal ones so that the pairs stand in the same order
+    in both texts (the longest common subsequence)."""
+    size = min(len(one), len(other))
+    differ = np.flatnonzero(one[:size] != other[:size])
+    same = int(differ[0]) if len(differ) else size
+    one, other = one[same:], other[same:]
+    shared = set(one.tolist()).intersection(other.tolist())
+    if not shared:
+        return same
+    one, other = (np.array([value for value in side.tolist() if value in shared], np.uint32) for side in (one, other))
+    kinds, counts = np.unique(one, return_counts=True)
+    if counts[np.searchsorted(kinds, other)].sum() <= 8 * (len(one) + len(other)):
+        places = defaultdict(list)
+        for place in range(len(one) - 1, -1, -1):
+            places[int(one[place])].append(place)
+        ends: list[int] = []
+        for value in other.tolist():
+            for place in places[value]:
+                at = bisect_left(ends, place)
+                ends[at:at + 1] = [place]
+        return same + len(ends)
+
+    # Texts that repeat themselves have too many pairs to list; here a bit stands for each place.
+    @lru_cache(100)
+    def bits(value: int) -> int:
+        return int.from_bytes(np.packbits(one == value, bitorder="little").tobytes(), "little")
+
+    every = free = (1 << len(one)) - 1
+    for value in other.tolist():
+        taken = free & bits(value)
+        free = ((free + taken) | (free - taken)) & every
+    return same + len(one) - free.bit_count()
 
 
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
-    """Estimated share of common anchors (0 to 1); two empty texts are alike."""
+    """Share of the anchors of both texts that match (0 to 1); two empty texts are alike."""
     if not len(one) or not len(other):
         return float(len(one) == len(other))
-    both = np.union1d(one, other)[:KEPT]
-    return float(np.isin(both, np.intersect1d(one, other, assume_unique=True), assume_unique=True).mean())
+    shared = matches(one, other)
+    return shared / (len(one) + len(other) - shared)
 
 
 def with_next(documents: DataFrame) -> DataFrame:
@@ -99,22 +141,22 @@ def compare_neighbours(documents: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
         kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
-        out, last, mark = [], None, None
+        out, last, mark, held = [], None, None, 0
         for doc_id, text, part, ahead in rows(batches):
             if last and last[2] == part:
-                own, next_mark = last[1], fingerprint(text.encode())
+                own, next_mark = last[1], anchors(text.encode())
                 quarter = len(own) // 4
                 edited = (own[:len(own) - quarter] + text[:quarter]).encode()
-                edited_mark = fingerprint(edited)
-                out.append((last[0], len(own), hashlib.sha256(edited).hexdigest(), mark.astype(">u4").tobytes().hex(),
-                            edited_mark.astype(">u4").tobytes().hex(), likeness(mark, edited_mark), likeness(mark, next_mark)))
-                mark = next_mark
+                edited_mark = anchors(edited)
+                out.append((last[0], len(own), hashlib.sha256(edited).hexdigest(), fingerprint(*mark),
+                            fingerprint(*edited_mark), likeness(mark[1], edited_mark[1]), likeness(mark[1], next_mark[1])))
+                mark, held = next_mark, held + len(edited)
             else:
-                mark = None if ahead else fingerprint(text.encode())
+                mark = None if ahead else anchors(text.encode())
             last = None if ahead else (doc_id, text, part)
-            if len(out) == 1000:
+            if len(out) == 1000 or held > BATCH_BYTES:
                 yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), kinds)], names)
-                out = []
+                out, held = [], 0
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), kinds)], names)
 

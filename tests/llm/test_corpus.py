@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civiclens.llm.fingerprints import compare_neighbours
+from civiclens.llm.fingerprints import anchors, compare_neighbours, matches
 from civiclens.llm.language_model import learn_language, score_texts
 from civiclens.llm.licenses import license_report
 from civiclens.llm.line_dedup import dedup_lines
@@ -148,6 +148,27 @@ def test_fingerprints_tell_edits_from_other_texts(documents, nothing):
     assert compare_neighbours(nothing).count() == 0
 
 
+def test_fingerprints_hold_every_anchor_and_find_a_shared_passage(spark):
+    shared = prose(500, 50)
+    texts = [prose(501, 900) + " " + shared, prose(502, 400) + " " + shared + " " + prose(503, 500)]
+    found = compare_neighbours(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    for text, row in zip(texts, found):
+        listed = np.frombuffer(bytes.fromhex(row.fingerprint), [("step", "u1"), ("hash", ">u4")])
+        places, hashes = anchors(text.encode())
+        assert np.cumsum(listed["step"].astype(int)).tolist() == places.tolist() and listed["hash"].tolist() == hashes.tolist()
+    assert found[0].near_next > 0.02
+
+
+def test_anchors_match_in_order_as_by_brute_force():
+    draw = random.Random(5)
+    for kinds in (2, 3, 30, 200):
+        one, other = ([draw.randrange(kinds) for _ in range(n)] for n in (90, 70))
+        best = [[0] * 71 for _ in range(91)]
+        for a, b in np.ndindex(90, 70):
+            best[a + 1][b + 1] = best[a][b] + 1 if one[a] == other[b] else max(best[a][b + 1], best[a + 1][b])
+        assert matches(np.array(one, np.uint32), np.array(other, np.uint32)) == best[90][70]
+
+
 def test_language_model_beats_word_counts_on_held_out_text(spark, nothing):
     half = [" ".join(("un deux trois" if i % 2 else "one two three").split()[random.Random(i * 99 + k).randrange(3)] + "aeiou"[i % 2]
                      for k in range(60)) for i in range(60)]
