@@ -1,9 +1,8 @@
 """Quality rules: counts that any reader can check, and likeness to trusted text.
 
-Likeness compares two multinomials over hashed character n-grams at word ends: one of the trusted
-texts, one of the whole corpus.  A document's ratio is the mean log-likelihood ratio of its n-grams,
-so its length doesn't matter.  Word ends carry punctuation, case and inflection; they recur in
-texts whose words are rare.
+Likeness compares two multinomials over hashed character n-grams: one of the trusted texts, one of
+the whole corpus.  Every run of characters in a text counts, overlapping ones too.  A document's
+ratio is the mean log-likelihood ratio of its n-grams, so its length doesn't matter.
 """
 
 from __future__ import annotations
@@ -11,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclens.llm.native import SPACES, let, words
+from civiclens.llm.native import SPACES, let, word_count, words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
 
 CELLS = 1 << 14
-#: What is counted of each word: its last two characters and how the text goes on.
-ENDINGS = r"[^\x20\x09-\x0D]{1,2}[\x20\x09-\x0D]+[^\x20\x09-\x0D]"
+#: Four characters from every place on; looking ahead, so that matches overlap.
+GRAMS = r"(?s)(?=(.{4}))"
 #: Documents whose mean log-likelihood ratio is lower go.
 MIN_RATIO = -0.5
 #: Trusted texts have at most one such mark in this many words.
@@ -28,13 +27,15 @@ TRUSTED_SHARE = 20
 
 
 def features(documents: DataFrame) -> DataFrame:
-    """Per document ``document`` (a struct of its columns), ``text``, ``endings`` (the last characters of each word with the
-    white space and the character that follow), and whether it is ``trusted``: running prose, long
-    enough, with hardly any symbols, exclamation marks or doubled capitals."""
+    """Per document ``document`` (a struct of its columns), ``text``, ``cells`` (of all its n-grams), and
+    whether it is ``trusted``: running prose, long enough, with hardly any symbols, exclamation marks
+    or doubled capitals."""
     text = F.coalesce("text", F.lit(""))
     loud = F.regexp_count(text, F.lit(LOUD)) * TRUSTED_SHARE
-    found = let(F.regexp_extract_all(text, F.lit(ENDINGS), F.lit(0)), lambda endings: F.struct(
-        endings.alias("endings"), ((F.size(endings) + 1 >= MIN_WORDS) & (loud <= F.size(endings) + 1)).alias("trusted")))
+    cells = F.transform(F.regexp_extract_all(text, F.lit(GRAMS), F.lit(1)),
+                        lambda gram: F.pmod(F.xxhash64(gram), F.lit(CELLS)).cast("int"))
+    found = let(word_count(text), lambda count: F.struct(
+        cells.alias("cells"), ((count >= MIN_WORDS) & (loud <= count)).alias("trusted")))
     return documents.select(F.struct("*").alias("document"), "text", found.alias("found")).select("document", "text", "found.*")
 
 
@@ -64,23 +65,18 @@ def counted(rows: DataFrame) -> DataFrame:
         F.length(F.array_join(listed, "")).cast("long").alias("word_chars"),
         _repeated(listed).cast("long").alias("n_repeat_words")))
     return rows.select(
-        "document", "text", "endings", counts.alias("counts"),
+        "document", "text", "cells", counts.alias("counts"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         let(lines, lambda listed: F.size(listed) - F.size(F.array_distinct(listed))).cast("long").alias("n_dup_lines")
-    ).select("document", "text", "endings", "counts.*", "n_symbols", "n_dup_lines")
-
-
-def _cell(ending: Column) -> Column:
-    return F.pmod(F.xxhash64(ending), F.lit(CELLS)).cast("int")
+    ).select("document", "text", "cells", "counts.*", "n_symbols", "n_dup_lines")
 
 
 def log_ratios(rows: DataFrame) -> DataFrame:
-    """One row with ``ratios``: for each hashed cell, the log of its share of endings in trusted
+    """One row with ``ratios``: for each hashed cell, the log of its share of n-grams in trusted
     texts over its share in all texts (add-one smoothed; all 0 where no text is trusted)."""
-    # The outer form keeps the optimizer from computing the endings twice to leave out empty texts.
-    counts = (rows.select("trusted", F.explode_outer("endings").alias("ending"))
-              .groupBy(_cell(F.col("ending")).alias("cell")).agg(F.count("ending").alias("n"), F.count_if(
-                  F.col("trusted") & F.col("ending").isNotNull()).alias("n_good")))
+    # The outer form keeps the optimizer from computing the cells twice to leave out empty texts.
+    counts = (rows.select("trusted", F.explode_outer("cells").alias("cell"))
+              .groupBy("cell").agg(F.count("cell").alias("n"), F.count_if("trusted").alias("n_good")))
     cells = rows.sparkSession.range(CELLS).select(F.col("id").cast("int").alias("cell"))
     filled = cells.join(counts, "cell", "left").fillna(0, ["n", "n_good"])
     one = filled.agg(F.sum("n").alias("total"), F.sum("n_good").alias("good"),
@@ -101,10 +97,10 @@ def judge(documents: DataFrame, min_ratio: float = MIN_RATIO) -> DataFrame:
     rows = features(documents)
     ratios = log_ratios(rows).scalar()
     rows = counted(rows).select("*", ratios.alias("ratios"))
-    total = F.aggregate("endings", F.lit(0.0), lambda total, ending: total + F.get("ratios", _cell(ending)))
+    total = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + F.get("ratios", cell))
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
-    rows = rows.select("*", failed.alias("base_failed"), (total / F.greatest(F.size("endings"), F.lit(1))).alias("ratio"))
+    rows = rows.select("*", failed.alias("base_failed"), (total / F.greatest(F.size("cells"), F.lit(1))).alias("ratio"))
     return rows.select("document", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                        "base_failed", "ratio", (~F.col("base_failed") & (F.col("ratio") >= min_ratio)).alias("kept"))
 

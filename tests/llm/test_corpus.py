@@ -140,6 +140,14 @@ def test_quality_rules_count_repeats(spark, documents, nothing):
     assert judge(nothing).count() == 0
 
 
+def test_likeness_counts_whole_texts(spark):
+    # Made-up noise in the middle of words, whose first and last characters stay.
+    noise = " ".join(word[0] + "#qz" + word[1:] for word in prose(0).split())
+    texts = [prose(i) for i in range(20)] + [noise] * 10
+    kept = {r.document.doc_id for r in judge(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect() if r.kept}
+    assert kept == set(range(20))
+
+
 def test_fingerprints_tell_edits_from_other_texts(documents, nothing):
     found = {r.doc_id: r for r in compare_neighbours(documents).collect()}
     assert found[0].fingerprint == found[12].fingerprint
