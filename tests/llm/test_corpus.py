@@ -200,6 +200,15 @@ def test_classifiers_separate_held_out_texts(spark, nothing):
         assert score(own, learn(nothing, labels)).count() == 300
 
 
+def test_toxicity_tells_words_with_one_beginning_apart(spark):
+    # Made-up words: those that mark a toxic text differ from harmless ones only at the end.
+    texts = [(i, prose(i) + (" grumblefoo" if i % 3 == 0 else " grumblebar") * 6) for i in range(300)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = documents.selectExpr("doc_id", "int(doc_id % 3 = 0) as toxic")
+    found = score_toxicity(documents, learn_toxicity(documents, labels.where("doc_id % 5 <> 0"))).where("doc_id % 5 = 0").collect()
+    assert np.mean([r.predicted == (r.doc_id % 3 == 0) for r in found]) > 0.9
+
+
 def test_folds_follow_the_id_alone(documents):
     from civiclens.llm.jobs import _fold
     for doc_id, fold in documents.select("doc_id", _fold(7)).collect():
