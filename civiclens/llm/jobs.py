@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from civiclens.llm.fingerprints import compare_neighbours
 from civiclens.llm.language_model import learn_language, score_texts
+from civiclens.llm.languages import learn_languages, tell_languages
 from civiclens.llm.licenses import license_report
 from civiclens.llm.line_dedup import drop_lines, line_bitmaps
 from civiclens.llm.mixing import mix
@@ -94,3 +95,10 @@ def language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_texts(documents, model).select(
         "doc_id", (_fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def predicted_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's language by its letters; fold 1 of 3 is held out from the fit."""
+    documents = _read(spark, base_dir, "documents")
+    told = tell_languages(documents, learn_languages(documents.where(_fold(3) != 1)))
+    return told.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
