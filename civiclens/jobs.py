@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens import presets
-from civiclens.plans import feeds, housing, ingest, labels, refresh, state, summaries, trends
+from civiclens.plans import (backlog, feeds, housing, ingest, labels, refresh, revisions, state, summaries,
+                             trends)
 from civiclens.plans.inputs import load, load_current_requests
 from civiclens.session import run_folder
 from civiclens.sources.sinks import publish_partitions, snapshot_archive
@@ -236,6 +237,10 @@ def request_hotspots(spark: SparkSession, d: str) -> DataFrame:
     return summaries.request_hotspots(_cur(spark, d, "address"))
 
 
+def open_case_backlog(spark: SparkSession, d: str) -> DataFrame:
+    return backlog.open_case_backlog(_cur(spark, d, "service_name"))
+
+
 def invalid_coordinates(spark: SparkSession, d: str) -> DataFrame:
     return summaries.invalid_coordinates(_cur(spark, d), load(spark, d, "incidents"))
 
@@ -287,6 +292,10 @@ def county_value_coercion_report(spark: SparkSession, d: str) -> DataFrame:
     return housing.county_value_coercion_report(load(spark, d, "county_inventory"))
 
 
+def housing_revisions(spark: SparkSession, d: str) -> DataFrame:
+    return revisions.housing_revisions(load(spark, d, "metro_inventory"), load(spark, d, "county_inventory"))
+
+
 def changed_sources(spark: SparkSession, d: str) -> DataFrame:
     return state.changed_sources(load(spark, d, "source_versions"), load(spark, d, "source_state"))
 
