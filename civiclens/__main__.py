@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import argparse
 import datetime as dt
+import json
+from pathlib import Path
 
 from civiclens.plans.refresh import nightly_refresh
 from civiclens.session import build_session
@@ -23,10 +25,13 @@ def main(argv: list[str] | None = None) -> None:
                         help="report date, YYYY-MM-DD (today by default)")
     parser.add_argument("--publish", default=None,
                         help="folder kept across runs for the per-category outputs")
+    parser.add_argument("--captions", default=None,
+                        help="local JSON file of caption templates by feed category")
     args = parser.parse_args(argv)
+    templates = json.loads(Path(args.captions).read_text(encoding="utf-8")) if args.captions else None
     spark = build_session()
     summary = nightly_refresh(spark, args.tables, args.output, dt.date.fromisoformat(args.as_of),
-                              publish_root=args.publish)
+                              publish_root=args.publish, caption_templates=templates)
     for row in summary.collect():
         print(f"{row.output}\t{row.rows}")
 

@@ -22,7 +22,7 @@ from civiclens.plans import (backlog, feeds, housing, ingest, labels, refresh, r
                              trends)
 from civiclens.plans.inputs import load, load_current_requests
 from civiclens.session import run_folder
-from civiclens.sources.sinks import publish_partitions, snapshot_archive
+from civiclens.sources.sinks import parquet_sink, publish_partitions, published, snapshot_archive
 from civiclens.sources.tables import table_path
 from civiclens.streaming import anchors as anchor_stream
 from civiclens.streaming import requests as request_stream
@@ -38,10 +38,16 @@ def _cur(spark: SparkSession, d: str, through: str | None = None) -> DataFrame:
     return load_current_requests(spark, d, through)
 
 
+def _published(df: DataFrame, name: str, key: str) -> DataFrame:
+    """``df`` published per ``key`` value in a fresh folder, as read back from there."""
+    return published(df, run_folder(df.sparkSession, name), key)
+
+
 # --- trends ---------------------------------------------------------------------------------
 
 def service_request_trends(spark: SparkSession, d: str) -> DataFrame:
-    return trends.service_request_trends(_cur(spark, d, "service_subtype"))
+    """The matrices, one written per category."""
+    return _published(trends.service_request_trends(_cur(spark, d, "service_subtype")), "service_request_trends", "category")
 
 
 def service_name_trends(spark: SparkSession, d: str) -> DataFrame:
@@ -80,7 +86,8 @@ def service_request_feed_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def service_request_feed(spark: SparkSession, d: str) -> DataFrame:
-    return feeds.service_request_feed(_cur(spark, d))
+    """The feeds, one written per category, newest first."""
+    return _published(feeds.service_request_feed(_cur(spark, d), ordered=True), "service_request_feed", "category")
 
 
 def incident_feed_rows(spark: SparkSession, d: str) -> DataFrame:
@@ -88,7 +95,8 @@ def incident_feed_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def incident_feed(spark: SparkSession, d: str) -> DataFrame:
-    return feeds.incident_feed(load(spark, d, "incidents"))
+    """The feeds, one written per crime group, newest first."""
+    return _published(feeds.incident_feed(load(spark, d, "incidents"), ordered=True), "incident_feed", "category")
 
 
 def permit_feed_rows(spark: SparkSession, d: str) -> DataFrame:
@@ -96,7 +104,8 @@ def permit_feed_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def permit_feed(spark: SparkSession, d: str) -> DataFrame:
-    return feeds.permit_feed(load(spark, d, "permits"))
+    """The feeds, one written per milestone, newest first."""
+    return _published(feeds.permit_feed(load(spark, d, "permits"), ordered=True), "permit_feed", "category")
 
 
 def business_feed_rows(spark: SparkSession, d: str) -> DataFrame:
@@ -104,7 +113,11 @@ def business_feed_rows(spark: SparkSession, d: str) -> DataFrame:
 
 
 def business_activity_feed(spark: SparkSession, d: str) -> DataFrame:
-    return feeds.business_activity_feed(load(spark, d, "businesses"))
+    """The feed, written newest first."""
+    feed = feeds.business_activity_feed(load(spark, d, "businesses"), ordered=True)
+    folder = run_folder(spark, "business_activity_feed")
+    parquet_sink(feed, folder)
+    return spark.read.schema(feed.schema).parquet(folder)
 
 
 def feed_coverage_counts(spark: SparkSession, d: str) -> DataFrame:
@@ -257,7 +270,8 @@ def quality_report(spark: SparkSession, d: str) -> DataFrame:
 # --- housing --------------------------------------------------------------------------------
 
 def metro_metric_series(spark: SparkSession, d: str) -> DataFrame:
-    return housing.metro_metric_series(load(spark, d, "metro_inventory"))
+    """The series, one written per metric."""
+    return _published(housing.metro_metric_series(load(spark, d, "metro_inventory")), "metro_metric_series", "metric")
 
 
 def metro_year_matrices(spark: SparkSession, d: str) -> DataFrame:
@@ -277,7 +291,8 @@ def metro_year_matrices_all_regions(spark: SparkSession, d: str) -> DataFrame:
 
 
 def county_panel(spark: SparkSession, d: str) -> DataFrame:
-    return housing.county_panel(load(spark, d, "county_inventory"))
+    """The panel, written as Parquet and as CSV."""
+    return refresh.write_county_panel(load(spark, d, "county_inventory"), run_folder(spark, "county_panel"))
 
 
 def county_panel_all_counties(spark: SparkSession, d: str) -> DataFrame:
@@ -301,8 +316,13 @@ def changed_sources(spark: SparkSession, d: str) -> DataFrame:
 
 
 def source_state_update(spark: SparkSession, d: str) -> DataFrame:
-    return state.source_state_update(load(spark, d, "source_versions"),
-                                     load(spark, d, "source_state"))
+    """Rebuild the outputs of changed housing files; the new state is written only after them."""
+    root = run_folder(spark, "source_state_update")
+    versions, previous = load(spark, d, "source_versions"), load(spark, d, "source_state")
+    refresh.refresh_housing(load(spark, d, "metro_inventory"), load(spark, d, "county_inventory"), versions, previous, root)
+    updated = state.source_state_update(versions, previous)
+    parquet_sink(updated, f"{root}/source_state")
+    return spark.read.schema(updated.schema).parquet(f"{root}/source_state")
 
 
 def housing_snapshot_archive(spark: SparkSession, d: str) -> DataFrame:

@@ -59,6 +59,16 @@ def _earliest_start(windows: DataFrame) -> Column:
     return windows.agg(F.min("win_start")).scalar()
 
 
+def newest_first(rows: DataFrame, time: str, key: str, by: str | None = None) -> DataFrame:
+    """``rows`` in the order of a published feed: per ``by`` value newest first, ties by ``key``.
+
+    Rows are dealt into time ranges and sorted within them, so the files that are
+    written from them, read by name, are in order however many there are.
+    """
+    order = [*([F.col(by)] if by else []), F.col(time).desc_nulls_last(), F.col(key)]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 # --- 311 requests: the latest day per category -------------------------------------------
 
 def request_tags(current: DataFrame,
@@ -106,9 +116,12 @@ def _request_feed_base(current: DataFrame, as_of: dt.date) -> tuple[DataFrame, D
     return rows, windows
 
 
-def service_request_feed(current: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
-    """The 13 display columns of the 311 map feed, per category and case."""
+def service_request_feed(current: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
+                         ordered: bool = False) -> DataFrame:
+    """The 13 display columns of the 311 map feed, per category and case; ``ordered`` for publishing."""
     rows, _ = _request_feed_base(current, as_of)
+    if ordered:
+        rows = newest_first(rows, "requested_datetime", "service_request_id", "category")
     rows = fill_defaults(rows, {"neighborhoods_sffind_boundaries": "N/A", "supervisor_district": "N/A",
                                 "service_name": "N/A", "source": "N/A", "agency_responsible": "N/A",
                                 "service_subtype": "", "service_details": ""})
@@ -165,9 +178,12 @@ def incident_feed_rows(incidents: DataFrame, as_of: dt.date = presets.DEFAULT_AS
         "category", "row_id", "incident_datetime", "latitude", "longitude", "days_ago")
 
 
-def incident_feed(incidents: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
-    """The 10 display columns of the incident map feed, per group and row."""
+def incident_feed(incidents: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
+                  ordered: bool = False) -> DataFrame:
+    """The 10 display columns of the incident map feed, per group and row; ``ordered`` for publishing."""
     rows, _ = _incident_feed_base(incidents, as_of)
+    if ordered:
+        rows = newest_first(rows, "incident_datetime", "row_id", "category")
     unknown = F.lit("Unknown")
     return rows.select(
         "category", "row_id", "latitude", "longitude",
@@ -232,9 +248,12 @@ def permit_feed_rows(permits: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF)
         "category", "record_id", "event_datetime", "latitude", "longitude")
 
 
-def permit_feed(permits: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
-    """The display columns of the permit map feed, per milestone and permit."""
+def permit_feed(permits: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
+                ordered: bool = False) -> DataFrame:
+    """The display columns of the permit map feed, per milestone and permit; ``ordered`` for publishing."""
     rows, _ = _permit_feed_base(permits, as_of)
+    if ordered:
+        rows = newest_first(rows, "event_datetime", "record_id", "category")
     issued = F.col("category") == "issued"
     na = F.lit("N/A")
     return rows.select(
@@ -294,10 +313,12 @@ def business_feed_rows(businesses: DataFrame, as_of: dt.date = presets.DEFAULT_A
         "ttxid", "location_start_date", "latitude", "longitude", "activity_type")
 
 
-def business_activity_feed(businesses: DataFrame,
-                           as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
-    """The display columns of the business openings map feed."""
+def business_activity_feed(businesses: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
+                           ordered: bool = False) -> DataFrame:
+    """The display columns of the business openings map feed; ``ordered`` for publishing."""
     rows, _ = _business_feed_base(businesses, as_of)
+    if ordered:
+        rows = newest_first(rows, "location_start_date", "ttxid")
     na = F.lit("N/A")
     return rows.select(
         "ttxid", "latitude", "longitude",
@@ -403,12 +424,32 @@ def feed_captions(current: DataFrame, incidents: DataFrame, permits: DataFrame,
 
     ``templates`` maps a category to its own sentence, replacing the feed's default.
     """
-    parts = [
+    return _all_captions([
         ("requests", *_request_feed_base(current, as_of)),
         ("incidents", *_incident_feed_base(incidents, as_of)),
         ("permits", *_permit_feed_base(permits, as_of)),
         ("businesses", *_business_feed_base(businesses, as_of)),
-    ]
+    ], as_of, templates)
+
+
+def captions_of(feeds: Mapping[str, DataFrame], current: DataFrame, incidents: DataFrame, permits: DataFrame,
+                businesses: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
+                templates: Mapping[str, str] | None = None) -> DataFrame:
+    """The same captions for feeds that are computed already (by feed name): only their windows are
+    derived from the event tables."""
+    openings = home_city_locations(businesses)
+    windows = {
+        "requests": request_windows(request_tags(current), as_of),
+        "incidents": incident_windows(tag_categories(incidents, presets.INCIDENT_GROUPS), as_of),
+        "permits": permit_windows(permit_events(permits), as_of),
+        "businesses": business_windows(openings, as_of),
+    }
+    rows = {**feeds, "businesses": feeds["businesses"].withColumn("category", F.lit("openings"))}
+    return _all_captions([(feed, rows[feed], windows[feed]) for feed in windows], as_of, templates)
+
+
+def _all_captions(parts: list[tuple[str, DataFrame, DataFrame]], as_of: dt.date,
+                  templates: Mapping[str, str] | None) -> DataFrame:
     out = None
     for feed, rows, windows in parts:
         part = _captions(feed, rows, windows, as_of, templates)

@@ -41,13 +41,20 @@ def publish_partitions(df: DataFrame, path: str, key: str) -> DataFrame:
     output of a value with none.
 
     Dynamic partition overwrite rewrites only the partitions present in
-    ``df``, so an empty category never erases its previous output.  Returns
-    the per-key row counts that were written.
+    ``df``, so an empty category never erases its previous output.  Rows that
+    are sorted by ``key`` and more keep their order in the files.  Returns the
+    per-key row counts that were written.
     """
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def published(df: DataFrame, path: str, key: str) -> DataFrame:
+    """``publish_partitions``, and what is published now: these rows and the kept output of other keys."""
+    publish_partitions(df, path, key)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def snapshot_archive(df: DataFrame, path: str, stamp_col: str = "snapshot") -> list[str]:
     """Append every version of ``df`` not yet archived under ``path``,
     partitioned by its snapshot stamp.  An existing snapshot is never

@@ -242,7 +242,8 @@ def test_daily_runs_keep_last_feed_of_an_empty_category(spark, data_root, scratc
     day2 = os.path.join(scratch, "tables2")
     requests = load(spark, base, "service_requests").where(F.col("service_name") != "Noise")
     _copy_tables(spark, base, day2, {"service_requests": requests})
-    nightly_refresh(spark, day2, os.path.join(scratch, "day2"), publish_root=publish)
+    written = nightly_refresh(spark, day2, os.path.join(scratch, "day2"), publish_root=publish).collect()
+    assert not [row.output for row in written if row.output.startswith("housing/")]  # the same probes as before
     second = files()
     assert second["category=noise_complaints"] == first["category=noise_complaints"]
     assert second["category=street_cleaning"] != first["category=street_cleaning"]
