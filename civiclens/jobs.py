@@ -218,6 +218,11 @@ def neighborhood_category_monthly(spark: SparkSession, d: str) -> DataFrame:
     return summaries.neighborhood_category_monthly(_cur(spark, d, "neighborhoods_sffind_boundaries"))
 
 
+def neighborhood_scorecard(spark: SparkSession, d: str) -> DataFrame:
+    return summaries.neighborhood_scorecard(_cur(spark, d, "neighborhoods_sffind_boundaries"), load(spark, d, "incidents"),
+                                            load(spark, d, "permits"), load(spark, d, "businesses"))
+
+
 def business_openings_by_neighborhood(spark: SparkSession, d: str) -> DataFrame:
     return summaries.business_openings_by_neighborhood(load(spark, d, "businesses"))
 

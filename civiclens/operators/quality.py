@@ -38,12 +38,17 @@ def quality_report(table: DataFrame, table_name: str, ts: str, as_of: dt.datetim
     """Row count, newest time and fully repeated rows of one event table, with
     flags for too few rows, stale data and repeats.
 
-    Repeats are counted by grouping on every column (NULLs equal), one
-    shuffle with map-side combining of the copies.
+    Rows are told apart by a 128-bit digest of all columns (NULLs equal), so the
+    rows themselves are not shuffled: only digests, with the copies combined in
+    each task first.  Two different rows of a trillion share one with a chance of
+    about 1e-15.
     """
-    groups = table.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("__n"))
+    columns = [F.col(c) for c in table.columns]
+    digest = [F.xxhash64(*columns).alias("__low"), F.xxhash64(F.lit(1), *columns).alias("__high")]
+    groups = (table.select(*digest, F.col(ts).alias("__ts")).groupBy("__low", "__high")
+              .agg(F.count(F.lit(1)).alias("__n"), F.max("__ts").alias("__ts")))
     stats = groups.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows"),
-                       F.max(ts).alias("newest"),
+                       F.max("__ts").alias("newest"),
                        F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint")
                        .alias("repeated_rows"))
     limit = F.timestamp_add("HOUR", F.lit(-max_age_hours), ts_literal(as_of))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from civiclens import presets
 from civiclens.functions import (at_time, cost_value, days_between, hours_between, street_label, strip_space,
-                                 ts_literal)
+                                 title_case, ts_literal)
 from civiclens.functions.numbers import PLAIN_DECIMAL
 from civiclens.operators import (category_breakdown as _breakdown, conditional_summary,
                                  distinct_by_key, grouped_summary,
@@ -66,6 +66,37 @@ def neighborhood_category_monthly(current: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("cases"))
 
 
+def neighborhood_scorecard(current: DataFrame, incidents: DataFrame, permits: DataFrame, businesses: DataFrame,
+                           as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
+    """Requests, police incidents, issued permits and home-city business starts per neighborhood and
+    month, side by side, from 2020 to the month before ``as_of``'s.
+
+    The four tables are stacked as (neighborhood, date, kind) and counted in one aggregate by the
+    names as stored; only that small table gets the display names, whose spellings then add up.  Blank
+    and missing names form one NULL group, and rows without their date don't count.
+    """
+    facts = {
+        "requests": (current, "neighborhoods_sffind_boundaries", "requested_datetime"),
+        "incidents": (distinct_by_key(incidents.select("row_id", "analysis_neighborhood", "incident_date"), "row_id"),
+                      "analysis_neighborhood", "incident_date"),
+        "permits_issued": (distinct_by_key(permits.select("record_id", "neighborhoods_analysis_boundaries", "issued_date"), "record_id"),
+                           "neighborhoods_analysis_boundaries", "issued_date"),
+        "business_starts": (distinct_by_key(home_city_locations(businesses).select(
+            "ttxid", "neighborhoods_analysis_boundaries", "location_start_date"), "ttxid"),
+            "neighborhoods_analysis_boundaries", "location_start_date"),
+    }
+    start, end = ts_literal(presets.TREND_START), ts_literal(as_of.replace(day=1))
+    stacked = None
+    for kind, (rows, place, time) in facts.items():
+        part = (rows.where((F.col(time) >= start) & (F.col(time) < end))
+                .select(F.col(place).alias("stored"), F.trunc(time, "month").alias("month"), F.lit(kind).alias("kind")))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    counts = stacked.groupBy("stored", "month").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in facts])
+    name = title_case(strip_space(F.col("stored")))
+    return counts.groupBy(F.when(name != "", name).alias("neighborhood"), "month").agg(
+        *[F.sum(kind).alias(kind) for kind in facts])
+
+
 def business_openings_by_neighborhood(businesses: DataFrame) -> DataFrame:
     """Monthly home-city openings and relocations per neighborhood and type."""
     rows = distinct_by_key(home_city_locations(businesses), "ttxid")

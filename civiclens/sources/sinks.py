@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from civiclens.sources import fs
 
+#: Folder of the marks of archived versions; Spark's readers pass over it.
+ARCHIVED = "_archived"
+
 
 def csv_sink(df: DataFrame, path: str, order: list[str | Column] | None = None,
              single_file: bool = False, mode: str = "errorifexists") -> None:
@@ -56,16 +59,20 @@ def published(df: DataFrame, path: str, key: str) -> DataFrame:
 
 
 def snapshot_archive(df: DataFrame, path: str, stamp_col: str = "snapshot") -> list[str]:
-    """Append every version of ``df`` not yet archived under ``path``,
-    partitioned by its snapshot stamp.  An existing snapshot is never
-    overwritten.  Returns the stamps that were added.
+    """Archive every version of ``df`` not yet archived under ``path``,
+    partitioned by its snapshot stamp.  Returns the stamps that were added.
+
+    A version counts as archived once its mark is written, after its rows, and
+    is never overwritten from then on.  One without a mark was stopped half-way
+    and is written again, whole.
     """
     spark = df.sparkSession
-    archived = {n.split("=", 1)[1] for n in fs.child_names(spark, path)
-                if n.startswith(f"{stamp_col}=")}
+    marks = f"{path}/{ARCHIVED}"
     stamps = [r[0] for r in df.select(stamp_col).distinct().collect()]
-    new = sorted(s for s in stamps if s is not None and s not in archived)
+    new = sorted(s for s in stamps if s is not None and not fs.exists(spark, f"{marks}/{s}"))
     if new:
-        (df.where(F.col(stamp_col).isin(new)).write.mode("append")
-         .partitionBy(stamp_col).parquet(path))
+        (df.where(F.col(stamp_col).isin(new)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(stamp_col).parquet(path))
+        for stamp in new:
+            fs.write_text(spark, f"{marks}/{stamp}", "")
     return new

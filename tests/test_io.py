@@ -78,6 +78,17 @@ def test_archive_never_overwrites_a_snapshot(spark, scratch):
         ("20250101T000000Z", 1.0), ("20250201T000000Z", 2.0)]
 
 
+def test_archive_write_stopped_half_way_is_finished(spark, scratch):
+    path = os.path.join(scratch, "archive")
+    whole = table(spark, "metro_inventory", [{"cbsa_code": i, "snapshot": stamp} for i in range(4) for stamp in ("v1", "v2")])
+    assert snapshot_archive(whole.where("snapshot = 'v1'"), path) == ["v1"]
+    # rows of v2 that a stopped write left behind, without its mark
+    whole.where("snapshot = 'v2' and cbsa_code < 2").write.mode("append").partitionBy("snapshot").parquet(path)
+    assert snapshot_archive(whole, path) == ["v2"]
+    assert snapshot_archive(whole, path) == []
+    assert rows_of(spark.read.schema(whole.schema).parquet(path)) == rows_of(whole)
+
+
 def _metro_version(spark, stamp, price):
     return table(spark, "metro_inventory", [
         {"month_date_yyyymm": m, "cbsa_code": 41860, "median_listing_price": price,
