@@ -6,8 +6,10 @@ probability equal to their similarity.  Bands of four values bring similar texts
 threshold of 0.75 a pair misses all 32 bands with probability 5e-6.
 
 Exact copies are one node.  Each node is first compared with one other node that shares a band;
-components of the links found leave few bands whose nodes are still apart, and only there is every
-remaining pair compared, in blocks.  Every link is confirmed on full sets.
+components of the links found leave few bands whose nodes are still apart.  There the rest is
+compared in blocks, each pair in the first band it shares, on full sets of short hashes.  A block
+returns only the links that join two of its components, so a group of any size gives about as many
+links as it has nodes.  Every link is confirmed on full sets of long hashes.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ MIN_PERCENT = 75
 HASHES = 64
 BAND = 4
 BLOCK = 1000
-#: Pairs whose signatures agree in a smaller share can't be similar (four standard errors).
-MIN_AGREED = 0.60
+#: Pairs whose signatures agree in a smaller share can't be similar (five standard errors).
+MIN_AGREED = 0.55
+#: Shingles that two sets of short hashes may seem to share by chance.
+CHANCE = 2
 
 _ODD = mix(np.arange(1, HASHES + 1, dtype=np.uint64)) | np.uint64(1)
 _FLIP = mix(np.arange(1001, HASHES + 1001, dtype=np.uint64))
@@ -118,29 +122,59 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return rows.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def _close_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of different components within each run of rows with equal ``band`` and ``blocks``."""
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        node, root = rows["node"].to_numpy(), rows["root"].to_numpy()
-        sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-        roots, count = np.unique(root, return_counts=True)
-        found = []
-        for at in np.flatnonzero(root != roots[count.argmax()]):
-            agreed = (sketch == sketch[at]).mean(1)
-            near = np.flatnonzero((root != root[at]) & (agreed >= MIN_AGREED))
-            found += [(max(node[at], node[other]), min(node[at], node[other])) for other in near]
-        return pd.DataFrame(set(found), columns=["a", "b"], dtype="int64")
+def _short_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's shingles as 32-bit hashes."""
+    for part in slices(batches):
+        hashes, of, _ = shingles(words_of(part.column("text")))
+        short, bounds = (hashes >> np.uint64(32)).astype(np.uint32), np.searchsorted(of, np.arange(part.num_rows + 1))
+        sets = [np.unique(short[begin:end]).tobytes() for begin, end in zip(bounds[:-1], bounds[1:])]
+        yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(sets, pa.binary())], ["of", "short"])
+
+
+def _joining_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links that join components of one block; with two blocks, only those from one to the other."""
+    node, (_, root) = rows["node"].to_numpy(), np.unique(rows["root"], return_inverse=True)
+    own, band = rows["own"].to_numpy(), rows["band"].iat[0]
+    across = own.min() != own.max()
+    sketch = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+    earlier = np.stack(rows["bands"])[:, :band]
+    sets = [np.frombuffer(short, np.uint32) for short in rows["short"]]
+    found = []
+    for at in np.flatnonzero(root != np.bincount(root).argmax()):
+        near = np.flatnonzero((root != root[at]) & ((own != own[at]) | (not across)))
+        near = near[(sketch[near] == sketch[at]).mean(1) >= MIN_AGREED]
+        near = near[~(earlier[near] == earlier[at]).any(1)]
+        if not len(near):
+            continue
+        sizes = np.array([len(sets[other]) for other in near])
+        place = np.searchsorted(sets[at], joined := np.concatenate([sets[other] for other in near]))
+        shared = np.add.reduceat(np.append(sets[at], 0)[place] == joined, np.cumsum(sizes) - sizes, dtype=np.int64)
+        # How far each pair is above the threshold; those close to it prove nothing about the others.
+        above = 100 * shared - MIN_PERCENT * (len(sets[at]) + sizes - shared)
+        doubt = CHANCE * (100 + MIN_PERCENT)
+        for best in np.argsort(-above, kind="stable"):
+            other = near[best]
+            if above[best] < -doubt:
+                break
+            if root[other] != root[at]:
+                found.append((max(node[at], node[other]), min(node[at], node[other])))
+                if above[best] >= doubt:
+                    root[root == root[other]] = root[at]
+    return pd.DataFrame(set(found), columns=["a", "b"], dtype="int64")
 
+
+def _close_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``_joining_pairs`` of each run of rows with equal ``band``, ``value`` and ``blocks``."""
     held = None
     for frame in frames:
         rows = frame if held is None else pd.concat([held, frame], ignore_index=True)
         key = rows[["band", "value", "blocks"]].to_numpy()
         begins = np.concatenate([[0], np.flatnonzero((key[1:] != key[:-1]).any(1)) + 1])
         for begin, end in zip(begins[:-1], begins[1:]):
-            yield compare(rows.iloc[begin:end])
+            yield _joining_pairs(rows.iloc[begin:end])
         held = rows.iloc[begins[-1]:]
     if held is not None and len(held):
-        yield compare(held)
+        yield _joining_pairs(held)
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -180,9 +214,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), F.col("n_blocks"))
     blocks = (rooted.join(mixed.select("band", "value", "n_blocks"), ["band", "value"])
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-              .withColumn("blocks", F.least(own, "other") * F.col("n_blocks") + F.greatest(own, "other"))
-              .join(heads.select("node", "sketch"), "node")
-              .select("band", "value", "blocks", "node", "root", "sketch"))
+              .withColumn("own", own)
+              .withColumn("blocks", F.least("own", "other") * F.col("n_blocks") + F.greatest("own", "other"))
+              .join(heads, "node").join(wanted.mapInArrow(_short_sets, "of long, short binary"), F.col("node") == F.col("of"))
+              .select("band", "value", "blocks", "own", "node", "root", "sketch", "bands", "short"))
     rest = (blocks.repartition("band", "value", "blocks").sortWithinPartitions("band", "value", "blocks")
             .mapInPandas(_close_pairs, "a long, b long").distinct())
     roots = components(links.unionByName(_confirmed(rest, wanted)))
