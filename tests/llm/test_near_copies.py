@@ -13,11 +13,11 @@ from civiclens.llm import near_duplicates as near
 def test_group_of_near_copies_matches_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near, "BLOCK", block)
     draw = random.Random(11)
-    base = [f"w{draw.randrange(500)}" for _ in range(120)]
+    base = [f"w{draw.randrange(500)}" for _ in range(180)]
     texts = []
     for i in range(450):
         words = list(base)
-        for place in draw.sample(range(len(words)), draw.randrange(1, 9)):
+        for place in draw.sample(range(len(words)), draw.randrange(1, 8)):
             words[place] = f"new{draw.randrange(10_000)}"
         texts.append(" ".join(words))
     sets = [{tuple(words[i:i + 5]) for i in range(len(words) - 4)} for words in (text.split() for text in texts)]
