@@ -1,7 +1,7 @@
 """Quality rules: counts that any reader can check, and likeness to trusted text.
 
-Likeness compares two multinomials over hashed character n-grams: one of the trusted texts, one of
-the whole corpus.  Every run of characters in a text counts, overlapping ones too.  A document's
+Likeness compares two multinomials over hashed n-grams of bytes: one of the trusted texts, one of
+the whole corpus.  Every run of bytes in a text counts, overlapping ones too.  A document's
 ratio is the mean log-likelihood ratio of its n-grams, so its length doesn't matter.
 """
 
@@ -17,8 +17,8 @@ MAX_REPEAT_PERCENT = 50
 SYMBOLS = r"[#*$%&|<>]"
 
 CELLS = 1 << 14
-#: Four characters from every place on; looking ahead, so that matches overlap.
-GRAMS = r"(?s)(?=(.{4}))"
+#: Bytes of an n-gram.
+GRAM = 4
 #: Documents whose mean log-likelihood ratio is lower go.
 MIN_RATIO = -0.5
 #: Trusted texts have at most one such mark in this many words.
@@ -32,10 +32,14 @@ def features(documents: DataFrame) -> DataFrame:
     or doubled capitals."""
     text = F.coalesce("text", F.lit(""))
     loud = F.regexp_count(text, F.lit(LOUD)) * TRUSTED_SHARE
-    cells = F.transform(F.regexp_extract_all(text, F.lit(GRAMS), F.lit(1)),
-                        lambda gram: F.pmod(F.xxhash64(gram), F.lit(CELLS)).cast("int"))
+
+    def cells_of(data: Column) -> Column:
+        places = F.when(F.octet_length(data) >= GRAM, F.sequence(F.lit(1), F.octet_length(data) - GRAM + 1))
+        return F.coalesce(F.transform(places, lambda at: F.hash(F.substring(data, at, F.lit(GRAM))).bitwiseAND(F.lit(CELLS - 1))),
+                          F.array().cast("array<int>"))
+
     found = let(word_count(text), lambda count: F.struct(
-        cells.alias("cells"), ((count >= MIN_WORDS) & (loud <= count)).alias("trusted")))
+        let(text.cast("binary"), cells_of).alias("cells"), ((count >= MIN_WORDS) & (loud <= count)).alias("trusted")))
     return documents.select(F.struct("*").alias("document"), "text", found.alias("found")).select("document", "text", "found.*")
 
 
