@@ -4,7 +4,7 @@ from civiclens.operators.aggregate import (category_breakdown, conditional_summa
                                            grouped_summary, monthly_counts, period_counts)
 from civiclens.operators.anchors import (clamp_future_anchor, complete_month_end,
                                          latest_anchor, scalar_anchor, trailing_years_start)
-from civiclens.operators.filters import (alias_filter, any_category, category_filter,
+from civiclens.operators.filters import (alias_filter, category_filter,
                                          category_frame, conditional_default, conform_columns,
                                          date_range_filter, drop_empty_measures, fill_defaults,
                                          lookup_label,
@@ -17,7 +17,7 @@ from civiclens.operators.rolling import recency_rank, rolling_mean
 from civiclens.operators.versions import current_versions, distinct_by_key
 
 __all__ = [
-    "alias_filter", "any_category", "category_breakdown", "category_filter", "category_frame",
+    "alias_filter", "category_breakdown", "category_filter", "category_frame",
     "clamp_future_anchor", "complete_month_end", "conditional_default", "conditional_summary",
     "conform_columns", "current_versions", "daily_counts", "date_range_filter", "distinct_by_key",
     "drop_empty_measures", "entity_matrix", "fill_defaults", "grouped_summary", "latest_anchor",

@@ -28,15 +28,6 @@ def tag_categories(df: DataFrame, categories: Mapping[str, str | Column],
     return df.withColumn(name, F.explode(F.array_compact(F.array(*labels))))
 
 
-def any_category(categories: Mapping[str, str | Column]) -> Column:
-    """True when a row matches at least one category (a pre-filter for tagging)."""
-    cond = None
-    for p in categories.values():
-        c = F.coalesce(F.expr(p) if isinstance(p, str) else p, F.lit(False))
-        cond = c if cond is None else (cond | c)
-    return cond
-
-
 def category_frame(spark: SparkSession, categories: list[str], name: str = "category") -> DataFrame:
     """The category list as a one-column table (the left side of joins that
     must keep categories with no rows)."""

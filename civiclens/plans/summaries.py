@@ -14,7 +14,7 @@ from civiclens.functions import (at_time, cost_value, days_between, hours_betwee
                                  title_case, ts_literal)
 from civiclens.functions.numbers import PLAIN_DECIMAL
 from civiclens.operators import (category_breakdown as _breakdown, conditional_summary,
-                                 distinct_by_key, grouped_summary,
+                                 date_range_filter, distinct_by_key, grouped_summary,
                                  monthly_counts, period_counts as _period_counts,
                                  quality_report as _quality, tag_categories, union_reports,
                                  validation_report as _validation)
@@ -88,7 +88,7 @@ def neighborhood_scorecard(current: DataFrame, incidents: DataFrame, permits: Da
     start, end = ts_literal(presets.TREND_START), ts_literal(as_of.replace(day=1))
     stacked = None
     for kind, (rows, place, time) in facts.items():
-        part = (rows.where((F.col(time) >= start) & (F.col(time) < end))
+        part = (date_range_filter(rows, time, start, end)
                 .select(F.col(place).alias("stored"), F.trunc(time, "month").alias("month"), F.lit(kind).alias("kind")))
         stacked = part if stacked is None else stacked.unionByName(part)
     counts = stacked.groupBy("stored", "month").agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in facts])

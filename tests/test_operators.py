@@ -318,3 +318,22 @@ def test_numbers_and_periods_end_with_their_last_digit(spark):
     first, second = df.select(cost_label(F.col("cost")), parse_period(F.col("period")).isNull()).collect()
     assert tuple(first) == ("Unknown", True)
     assert tuple(second) == ("9,007,199,254,740,993", False)
+
+
+def test_range_filter_bounds(spark):
+    from civiclens.operators import date_range_filter
+    rows = spark.createDataFrame([(i,) for i in (1, 2, 3, None)], "v int")
+    assert [r.v for r in date_range_filter(rows, "v", F.lit(1), F.lit(3)).collect()] == [1, 2]
+    assert [r.v for r in date_range_filter(rows, "v", end=F.lit(3), end_inclusive=True).collect()] == [1, 2, 3]
+    assert date_range_filter(rows, "v").count() == 4
+
+
+def test_shaping_to_an_output_contract(spark):
+    from civiclens.operators import category_filter, conform_columns, project_columns
+    rows = spark.createDataFrame([(1, None), (2, "x")], "id int, label string")
+    full = conform_columns(rows, {"label": "unused", "city": "SF"})
+    out = project_columns(full, {"place": "city", "name": "label", "twice": F.col("id") * 2})
+    assert out.columns == ["place", "name", "twice"] and [tuple(r) for r in out.collect()] == [("SF", None, 2), ("SF", "x", 4)]
+    with pytest.raises(ValueError, match="absent"):
+        project_columns(rows, {"a": "absent"})
+    assert [r.id for r in category_filter(rows, "label = 'x'").collect()] == [2]
