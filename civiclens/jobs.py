@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclens import presets
-from civiclens.plans import (backlog, feeds, housing, ingest, labels, refresh, revisions, state, summaries,
-                             trends)
+from civiclens.plans import (backlog, feeds, follow_up, housing, ingest, labels, neighborhoods, refresh, revisions,
+                             state, summaries, trends)
 from civiclens.plans.inputs import load, load_current_requests
 from civiclens.session import run_folder
 from civiclens.sources.sinks import parquet_sink, publish_partitions, published, snapshot_archive
@@ -255,6 +255,26 @@ def request_hotspots(spark: SparkSession, d: str) -> DataFrame:
     return summaries.request_hotspots(_cur(spark, d, "address"))
 
 
+def response_time_promises(spark: SparkSession, d: str) -> DataFrame:
+    return follow_up.response_time_promises(_cur(spark, d, "service_subtype"))
+
+
+def repeat_problem_episodes(spark: SparkSession, d: str) -> DataFrame:
+    return follow_up.repeat_problem_episodes(_cur(spark, d, "address"))
+
+
+def neighborhood_surprises(spark: SparkSession, d: str) -> DataFrame:
+    return neighborhoods.neighborhood_surprises(_cur(spark, d, "neighborhoods_sffind_boundaries"), load(spark, d, "incidents"))
+
+
+def permit_site_complaints(spark: SparkSession, d: str) -> DataFrame:
+    return neighborhoods.permit_site_complaints(load(spark, d, "permits"), _cur(spark, d))
+
+
+def business_survival(spark: SparkSession, d: str) -> DataFrame:
+    return summaries.business_survival(load(spark, d, "businesses"))
+
+
 def open_case_backlog(spark: SparkSession, d: str) -> DataFrame:
     return backlog.open_case_backlog(_cur(spark, d, "service_name"))
 

@@ -108,6 +108,26 @@ def business_openings_by_neighborhood(businesses: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("locations"))
 
 
+def business_survival(businesses: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF, years: int = 5) -> DataFrame:
+    """Share of home-city locations still open 1 to ``years`` years after they started, per start year
+    and business type; only where the whole start year can be judged by ``as_of``.
+
+    Every number of years is counted in the same aggregate, whose few rows are then laid out.
+    """
+    rows = distinct_by_key(home_city_locations(businesses).select(
+        "ttxid", "location_start_date", "location_end_date", "naic_code_description"), "ttxid")
+    start, end = F.col("location_start_date"), F.col("location_end_date")
+    after = range(1, years + 1)
+    counts = rows.groupBy(F.year(start).alias("start_year"), F.col("naic_code_description").alias("business_type")).agg(
+        F.count(F.lit(1)).alias("locations"),
+        F.array(*[F.struct(F.lit(n).alias("years"), F.count_if(end.isNull() | (end >= F.timestamp_add("YEAR", F.lit(n), start)))
+                           .alias("open_locations")) for n in after]).alias("open"))
+    return (counts.select("start_year", "business_type", "locations", F.inline("open"))
+            .where(F.make_date(F.col("start_year") + F.col("years") + 1, F.lit(1), F.lit(1)) <= F.lit(as_of))
+            .select("start_year", "business_type", "years", "locations", "open_locations",
+                    (F.col("open_locations") / F.col("locations")).alias("open_share")))
+
+
 def permit_cost_summary(permits: DataFrame) -> DataFrame:
     """Sum (0 when none) and mean of numeric cost per neighborhood and issue month."""
     rows = distinct_by_key(permits.where(F.col("issued_date").isNotNull())

@@ -42,6 +42,10 @@ REQUEST_FEED_CATEGORIES: dict[str, str] = {
                          " 'DPH Environmental Health - Noise')"),
 }
 
+# Longest response time that the map's captions quote per 311 category, in days and in business days.
+RESPONSE_DAYS = {"street_cleaning": 21, "graffiti": 20, "tree_maintenance": 90}
+RESPONSE_BUSINESS_DAYS = {"abandoned_vehicles": 5, "sewage_backups": 1, "street_sidewalk_defects": 3}
+
 # Police incident crime groups (trends and feeds).  Motor vehicle theft is in
 # two groups.
 INCIDENT_GROUPS: dict[str, str] = {
