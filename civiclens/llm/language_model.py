@@ -1,12 +1,14 @@
 """Hierarchical Pitman-Yor language model: learned from a corpus, used to score texts.
 
-Tokens are words and one end per text.  A token sits in the restaurant of its context, the ending
-of the word before it; all context restaurants have one parent, whose guests are their tables.  A
-sweep of Gibbs sampling seats all guests of a word in a restaurant anew, given everyone else; the
-probabilities that the sweeps predict are averaged.
-
-Seating a word needs only its own counts and a few totals, so words are dealt over the cluster.
-The most frequent words' probabilities are sent to every executor; the others' are joined.
+Tokens are words and one end per text.  A token sits in the restaurant of its context, the word
+before it.  A word that makes up less than one token in ``COMMON`` shares its restaurant with others
+of the same ending: it would have too few guests to say much, and at most ``COMMON`` words can be
+above that share, however large the corpus is.  All context restaurants have one parent, whose guests
+are their tables.  A sweep of Gibbs sampling seats all guests of a word in a restaurant anew, given
+everyone else; the probabilities that the sweeps predict are averaged.
+
+Seating a word needs only its own counts and a few totals per context, so words are dealt over the
+cluster.  The most frequent words' probabilities are sent to every executor; the others' are joined.
 """
 
 from __future__ import annotations
@@ -23,15 +25,19 @@ from pyspark.sql import functions as F
 from civiclens.llm.storage import stored
 from civiclens.llm.words import Words, hash_bytes, mix, slices, words_of
 
-CONTEXTS = 32
+COMMON = 50_000
+#: Contexts that are no common word: the beginning of a text, and endings by their hash.
+ENDINGS = 32
 SWEEPS, WARM_UP = 3, 1
 STRENGTH = 1.0
-FREQUENT = 100_000
+#: Words sent to every executor at most, and the cells (a word in a context) that they have at most.
+FREQUENT, FREQUENT_CELLS = 100_000, 3_000_000
+#: A task sums its counts up to this many cells before it passes them on.
+HELD_CELLS = 2_000_000
 #: Up to this many guests, the number of their tables is drawn from its exact distribution.
 EXACT = 32
 
 _END = np.uint64(0x5EED << 20)
-_WORD = ~np.uint64(CONTEXTS - 1)
 
 
 @dataclass
@@ -53,30 +59,51 @@ class Totals:
         return ((STRENGTH + self.discount * self.parent_tables) / (STRENGTH + self.tables.sum())) / (self.words + 1)
 
 
-def tokens(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word number (a hash), context and text of every token."""
+def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` in the ascending ``table``, and which of them are there."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    place = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    return place, table[place] == keys
+
+
+def tokens(words: Words, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word number (a hash), context and text of every token; ``common`` words are contexts of their own."""
     counts = words.counts + 1
     of = np.repeat(np.arange(len(counts)), counts)
-    ends = np.cumsum(counts) - 1
     inner = np.ones(len(of), bool)
-    inner[ends] = False
+    inner[np.cumsum(counts) - 1] = False
     token = np.full(len(of), _END)
-    token[inner] = words.hashes & _WORD
-    ending = hash_bytes(words.data, np.maximum(words.start, words.end - 2), words.end) % np.uint64(CONTEXTS - 1) + np.uint64(1)
+    token[inner] = words.hashes
+    ending = hash_bytes(words.data, np.maximum(words.start, words.end - 2), words.end) % np.uint64(ENDINGS - 1) + np.uint64(1)
+    place, own = _find(common, words.hashes)
     context = np.zeros(len(of), np.int64)
-    context[np.flatnonzero(inner) + 1] = ending
+    context[np.flatnonzero(inner) + 1] = np.where(own, ENDINGS + place, ending.astype(np.int64))
     return token, context, of
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = [token | context.astype(np.uint64) for token, context, _ in (
-            tokens(words_of(part.column("text"))) for part in slices(iter([batch])))]
-        if keys:
-            key, n = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((key & _WORD).view(np.int64)), pa.array((key & ~_WORD).astype(np.int32)), pa.array(n)],
-                ["word", "context", "n"])
+def _cell(token: np.ndarray, context: np.ndarray) -> np.ndarray:
+    """One number for a word in a context."""
+    return token ^ mix(context.astype(np.uint64) + np.uint64(1))
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word, context and count of each cell, from parts of the same form."""
+    token, context, n = (np.concatenate(column) for column in zip(*parts))
+    _, first, of = np.unique(_cell(token, context), return_index=True, return_inverse=True)
+    return token[first], context[first], np.bincount(of, n, minlength=len(first)).astype(np.int64)
+
+
+def _common_words(texts: DataFrame) -> np.ndarray:
+    """Hashes, ascending, of the words that make up at least one token in ``COMMON``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            word, n = np.unique(words_of(part.column("text")).hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
+
+    counts = stored(texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return np.sort(counts.where(F.col("n") * COMMON >= total).select("word").toArrow()["word"].to_numpy().view(np.uint64))
 
 
 def _log_tables(discount: float) -> np.ndarray:
@@ -92,7 +119,7 @@ def _log_tables(discount: float) -> np.ndarray:
 
 def _seat(guests: np.ndarray, new: np.ndarray, chance: np.ndarray, discount: float, weights: np.ndarray) -> np.ndarray:
     """Tables for ``guests`` of a dish each, where ``new`` is the weight of a new table and ``chance``
-    a uniform number.  More than ``EXACT`` guests come in groups, each doubling those seated."""
+    a uniform number.  After ``EXACT`` guests, the others come in groups of an eighth of those seated."""
     tables = np.ones(len(guests))
     first = np.minimum(guests, EXACT)
     for n in np.unique(first[first > 1]):
@@ -103,10 +130,11 @@ def _seat(guests: np.ndarray, new: np.ndarray, chance: np.ndarray, discount: flo
     seated = EXACT
     rows = np.flatnonzero(guests > seated)
     while len(rows):
-        come = np.minimum(guests[rows] - seated, seated)
+        group = seated // 8
+        come = np.minimum(guests[rows] - seated, group)
         share = new[rows] / (new[rows] + seated - discount * tables[rows])
         tables[rows] += np.floor(come * share + (chance[rows] * seated) % 1)
-        seated *= 2
+        seated += group
         rows = rows[guests[rows] > seated]
     return np.minimum(tables, guests)
 
@@ -148,20 +176,41 @@ class LanguageModel:
     table: DataFrame
     n_tokens: int
     n_words: int
+    common: np.ndarray
     from_parent: np.ndarray
     unknown: float
 
 
 def learn_language(texts: DataFrame) -> LanguageModel:
     """The model of the column ``text`` (all rows; null texts are empty)."""
-    cells = (texts.select("text").mapInArrow(_count, "word long, context int, n long")
+    common = _common_words(texts)
+    n_contexts = ENDINGS + len(common)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def batch(token: np.ndarray, context: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(context.astype(np.int32)), pa.array(n)],
+                                              ["word", "context", "n"])
+        held, new = [], 0
+        for part in slices(batches):
+            token, context, _ = tokens(words_of(part.column("text")), common)
+            held.append(_summed([(token, context, np.ones(len(token), np.int64))]))
+            new += len(held[-1][0])
+            if new > HELD_CELLS // 2:
+                held, new = [_summed(held)], 0
+                if len(held[0][0]) > HELD_CELLS:
+                    yield batch(*held.pop())
+        if held:
+            yield batch(*_summed(held))
+
+    # Each task sums what it counts first, so a very common word reaches its new task as one row per context and task.
+    cells = (texts.select("text").mapInArrow(count, "word long, context int, n long")
              .repartition("word").groupBy("word", "context").agg(F.sum("n").alias("n"))
              .groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("cells")))
     lexicon = stored(cells, "lexicon")
     each = lexicon.select(F.inline("cells")).groupBy("context").agg(
         F.sum("n").alias("guests"), F.count("*").alias("tables"), F.count_if(F.col("n") == 1).alias("once"),
         F.count_if(F.col("n") == 2).alias("twice")).toPandas()
-    guests, tables = np.zeros(CONTEXTS), np.zeros(CONTEXTS)
+    guests, tables = np.zeros(n_contexts), np.zeros(n_contexts)
     guests[each["context"]], tables[each["context"]] = each["guests"], each["tables"]
     n_words = lexicon.count()
     once, twice = float(each["once"].sum()), float(each["twice"].sum())
@@ -169,16 +218,17 @@ def learn_language(texts: DataFrame) -> LanguageModel:
     history = [Totals(tables, guests, n_words, n_words, discount)]
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(CONTEXTS + 1)
+        sums = np.zeros(n_contexts + 1)
         for batch in batches:
             words = _Lexicon(batch)
             *_, (tables, parent, _) = words.sweeps(history)
-            sums += np.append(np.bincount(words.context, tables, minlength=CONTEXTS), parent.sum())
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS + 1)), pa.array(sums)], ["slot", "tables"])
+            sums += np.append(np.bincount(words.context, tables, minlength=n_contexts), parent.sum())
+        slots = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(sums[slots])], ["slot", "tables"])
 
     for _ in range(SWEEPS):
         sums = lexicon.mapInArrow(total, "slot long, tables double").groupBy("slot").agg(F.sum("tables")).collect()
-        found = np.zeros(CONTEXTS + 1)
+        found = np.zeros(n_contexts + 1)
         for slot, value in sums:
             found[slot] = value
         history.append(Totals(found[:-1], guests, found[-1], n_words, discount))
@@ -201,7 +251,7 @@ def learn_language(texts: DataFrame) -> LanguageModel:
                  pa.ListArray.from_arrays(offsets, gains.astype(np.float32))], ["word", "n", "root", "contexts", "gains"])
 
     table = lexicon.mapInArrow(predict, "word long, n long, root double, contexts array<int>, gains array<float>")
-    return LanguageModel(stored(table, "language-model"), int(guests.sum()), n_words,
+    return LanguageModel(stored(table, "language-model"), int(guests.sum()), n_words, common,
                          np.mean([totals.from_parent() for totals in used], 0), float(np.mean([t.unknown() for t in used])))
 
 
@@ -212,29 +262,26 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is an end alone.  Repeated rows are scored each; other columns are ignored;
     an empty table gives an empty result.
     """
-    top = model.table.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow().combine_chunks().sort_by("word")
-    word = top["word"].to_numpy()
-    sizes = np.array(top["contexts"].combine_chunks().value_lengths())
-    cell = np.repeat(word.view(np.uint64), sizes) | top["contexts"].combine_chunks().flatten().to_numpy().astype(np.uint64)
-    gain, order = top["gains"].combine_chunks().flatten().to_numpy(), np.argsort(cell)
+    sizes = model.table.select("n", F.size("contexts").alias("cells")).orderBy(F.desc("n")).limit(FREQUENT).toPandas()
+    beyond = sizes["n"][sizes["cells"].cumsum() > FREQUENT_CELLS]
+    least = max(beyond.max() if len(beyond) else 0, sizes["n"].min() if len(sizes) == FREQUENT else 0)
+    top = model.table.where(F.col("n") > int(least)).toArrow().combine_chunks().sort_by("word")
+    word, contexts, gains = (top[name].combine_chunks() for name in ("word", "contexts", "gains"))
+    word = word.to_numpy()
+    cell = _cell(np.repeat(word.view(np.uint64), np.array(contexts.value_lengths())), contexts.flatten().to_numpy())
+    order = np.argsort(cell)
     frequent = documents.sparkSession.sparkContext.broadcast(
-        (word, top["n"].to_numpy(), top["root"].to_numpy(), cell[order], gain[order]))
-    smoothed, back = model.n_tokens + model.n_words + 1, model.from_parent
-
-    def find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        place = np.minimum(np.searchsorted(table, keys), max(len(table) - 1, 0))
-        return place, table[place] == keys if len(table) else np.zeros(len(keys), bool)
+        (word, top["n"].to_numpy(), top["root"].to_numpy(), cell[order], gains.flatten().to_numpy()[order]))
+    smoothed, back, common = model.n_tokens + model.n_words + 1, model.from_parent, model.common
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word, n, root, cell, gain = frequent.value
         row = TaskContext.get().partitionId() << 33
         for part in slices(batches):
-            token, context, of = tokens(words_of(part.column("text")))
-            place, known = find(word, token.view(np.int64))
-            if not len(word):
-                place = np.zeros(0, np.int64)
-            at, key, home = context[known], (token | context.astype(np.uint64))[known], place[known]
-            seen, there = find(cell, key)
+            token, context, of = tokens(words_of(part.column("text")), common)
+            place, known = _find(word, token.view(np.int64))
+            at, home = context[known], place[known]
+            seen, there = _find(cell, _cell(token[known], at))
             chance = back[at] * root[home] + np.where(there, gain[seen] if len(gain) else 0, 0)
             rows = part.num_rows
             sums = [np.bincount(of, minlength=rows), np.bincount(of[known], minlength=rows),
@@ -247,17 +294,16 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
             columns = [np.concatenate(pair) for pair in (
                 (ids, ids[of[rest]]), (mix(ids.astype(np.uint64)).view(np.int64), token[rest].view(np.int64)),
                 (np.full(rows, -1), context[rest]), (sums[0], none.astype(np.int64)), (sums[1], none.astype(np.int64)),
-                (sums[2], none), (sums[3], none))]
+                (sums[2], none), (sums[3], none), (np.zeros(rows), back[context[rest]]))]
             doc_ids = part.column("doc_id").take(pa.array(np.concatenate([np.arange(rows), of[rest]])))
             yield pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, columns)], [
-                "doc_id", "row", "token", "context", "n_tokens", "n_known", "base", "score"])
+                "doc_id", "row", "token", "context", "n_tokens", "n_known", "base", "score", "back"])
             row += rows
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        look_up, "doc_id long, row long, token long, context long, n_tokens long, n_known long, base double, score double")
-    shares = F.array(*[F.lit(float(share)) for share in back])
+        look_up, "doc_id long, row long, token long, context long, n_tokens long, n_known long, base double, score double, back double")
     gain = F.coalesce(F.get("gains", F.array_position("contexts", F.col("context").cast("int")).cast("int") - 1), F.lit(0.0))
-    chance = F.get(shares, F.col("context").cast("int")) * F.coalesce("root", F.lit(model.unknown)) + gain
+    chance = F.col("back") * F.coalesce("root", F.lit(model.unknown)) + gain
     other = F.col("context") >= 0
     return (rows.join(model.table, F.col("token") == F.col("word"), "left").groupBy("row", "doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + (other & F.col("n").isNotNull()).cast("long")).alias("n_known"),
