@@ -24,11 +24,38 @@ PHRASES = {
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files": "mit",
+    "to deal in the software without restriction including without limitation the rights to use copy modify merge "
+    "publish distribute sublicense and or sell copies of the software": "mit",
+    "the above copyright notice and this permission notice shall be included in all copies or substantial portions "
+    "of the software": "mit",
+    "in no event shall the authors or copyright holders be liable for any claim damages or other liability whether in "
+    "an action of contract tort or otherwise": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted "
     "provided that the following conditions are met": "bsd",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following "
+    "disclaimer": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission": "bsd",
+    "this software is provided by the copyright holders and contributors as is and any express or implied "
+    "warranties": "bsd",
     "you may not use this file except in compliance with the license you may obtain a copy of the license at": "apache",
+    "unless required by applicable law or agreed to in writing software distributed under the license is distributed "
+    "on an as is basis": "apache",
     "this program is free software you can redistribute it and or modify it under the terms of the gnu": "gpl",
+    "this program is distributed in the hope that it will be useful but without any warranty": "gpl",
+    "under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "if a copy of the mpl was not distributed with this file you can obtain one at": "mpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+    "granted": "isc",
+    "the software is provided as is and the author disclaims all warranties with regard to this software": "isc",
+    "in no event will the authors be held liable for any damages arising from the use of this software": "zlib",
+    "the origin of this software must not be misrepresented you must not claim that you wrote the original "
+    "software": "zlib",
+    "to any person or organization obtaining a copy of the software and accompanying documentation covered by this "
+    "license": "boost",
+    "distributed under the boost software license": "boost",
+    "this is free and unencumbered software released into the public domain": "unlicense",
     "licensed under cc by nc": "cc-by-nc",
     "licensed under a creative commons attribution": "cc",
 }

@@ -15,6 +15,7 @@ import pytest
 
 import corpus_pipeline
 from civiclens.llm import jobs
+from civiclens.llm.licenses import license_report
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -67,6 +68,20 @@ def test_license_phrases(spark, base, texts):
         assert labels <= set(row.labels.split(",")) and 0 <= row.score <= 1
 
 
+def test_later_paragraphs_tell_the_licence(spark):
+    excerpts = {
+        "mit": """IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+            # LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF""",
+        "isc": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+        "zlib": "The origin of this software must not be misrepresented; you must not claim that you wrote the original software.",
+        "boost": """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and
+            accompanying documentation covered by this license (the "Software")""",
+        "": "In no event shall the old software of this bridge be liable; the above notice is free of charge to any person",
+    }
+    rows = spark.createDataFrame([(n, text) for n, text in enumerate(excerpts.values())], "doc_id long, text string")
+    assert [row.labels for row in license_report(rows).orderBy("doc_id").collect()] == list(excerpts)
+
+
 def test_shared_lines(spark, base, texts):
     def key(line: str) -> str:
         return lower(line.strip(" \t\n\v\f\r"))
