@@ -1,31 +1,23 @@
 """Streaming merge of arriving 311 case versions.
 
-The current version of every case lives in Spark's state store, keyed by
-case id (``applyInPandasWithState``).  For each micro-batch a case emits
-rows only when its version moves forward: the new version with
-``change = +1`` and the version it replaces with ``change = -1``.  A late,
-older version changes nothing.  State is checkpointed with the stream, so a
-restart resumes from the last committed batch.
+Each micro-batch is collapsed to the newest version per case and compared with
+the versions logged before it.  A case changes only when its version moves
+forward: the new version counts with ``change = +1`` and the version it
+replaces with ``change = -1``.  A late, older version changes nothing.
 
 Each batch's changes are written to a log partition named by batch id
 (rewriting that partition on replay is idempotent), and the monthly counts
 take the batch's +1/-1 deltas per service name and month, guarded by a
-per-batch marker so a replayed batch is applied once.  Work per batch is
-proportional to the batch, not to the table.  The current-state table is the
-newest logged version per case.
+per-batch marker so a replayed batch is applied once.  A batch shuffles its own
+cases and their earlier versions only; of the other cases it reads the log.  The
+current-state table is the newest logged version per case.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType)
 
 from civiclens.operators import current_versions
@@ -34,121 +26,81 @@ from civiclens.sources import fs
 from civiclens.sources.served import commit_parts, latest_note, read_part
 from civiclens.sources.tables import stream_table
 
-# The functions below run in Python workers; ship them with the job by value so
-# executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 COUNTS_SCHEMA = StructType([StructField("service_name", StringType()),
                             StructField("year", IntegerType()), StructField("month", IntegerType()),
                             StructField("cases", LongType())])
 
 CHANGE_SCHEMA = StructType(SERVICE_REQUESTS.fields + [StructField("change", LongType())])
+LOG_SCHEMA = StructType(CHANGE_SCHEMA.fields + [StructField("batch_id", LongType())])
 
 UPSERT_COLUMNS = ["service_request_id", "updated_datetime", "status_description",
                   "requested_datetime", "service_name"]
 
 _COLS = SERVICE_REQUESTS.fieldNames()
-_UPDATED = _COLS.index("updated_datetime")
-
-
-def _value(v):
-    if v is None or (not isinstance(v, str) and pd.isna(v)):
-        return (0,)
-    return (1, v)
-
-
-def version_order(row: tuple) -> tuple:
-    """Sort key of a case version: update time, then the whole row column by
-    column, missing values lowest (text compares by code point, which is the
-    byte order of UTF-8)."""
-    return (_value(row[_UPDATED]), *[_value(v) for v in row])
-
-
-def _normal(row: tuple) -> tuple:
-    return tuple(None if (v is not None and not isinstance(v, str) and pd.isna(v)) else v
-                 for v in row)
 
 
-def advance_case(key: tuple, batches: Iterator[pd.DataFrame],
-                 state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one case; emit +1/-1 rows when it moves."""
-    best = None
-    for pdf in batches:
-        for row in pdf[_COLS].itertuples(index=False, name=None):
-            row = _normal(row)
-            if best is None or version_order(row) > version_order(best):
-                best = row
-    previous = _normal(tuple(state.get)) if state.exists else None
-    if best is None or (previous is not None and version_order(best) <= version_order(previous)):
-        return
-    state.update(best)
-    out = [(*best, 1)] + ([(*previous, -1)] if previous is not None else [])
-    yield pd.DataFrame(out, columns=[*_COLS, "change"])
-
-
-def newest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep each case's newest version within one Arrow batch (a map-side
-    combine before the shuffle into the keyed state, in bounded memory)."""
-    order = ["updated_datetime", *[c for c in _COLS if c != "updated_datetime"]]
-    for pdf in batches:
-        repeated = pdf["service_request_id"].duplicated(keep=False)
-        newest = (pdf[repeated].sort_values(order, na_position="first")
-                  .drop_duplicates("service_request_id", keep="last"))
-        yield pd.concat([pdf[~repeated], newest])[_COLS]
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """The changes of every batch so far, with their batch ids."""
+    if not fs.exists(spark, f"{root}/changes"):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(f"{root}/changes")
 
 
-def case_changes(stream: DataFrame) -> DataFrame:
-    """Streaming +1/-1 version changes per case (stateful, keyed by case id).
+def case_changes(batch: DataFrame, logged: DataFrame) -> DataFrame:
+    """+1/-1 version changes that ``batch`` brings to the cases in ``logged``.
 
-    Each Arrow batch is first reduced to one row per case, so a case id
-    holding a large share of the rows reaches its state task as at most one
-    row per Arrow batch (thousands of rows).
+    Versions are ordered as in ``current_versions``, and each map task reduces its
+    rows per case before the shuffle in the same way.
     """
-    reduced = stream.select(*_COLS).mapInPandas(newest_per_batch, SERVICE_REQUESTS)
-    return reduced.groupBy("service_request_id").applyInPandasWithState(
-        advance_case, CHANGE_SCHEMA, SERVICE_REQUESTS, "update", GroupStateTimeout.NoTimeout)
+    arrived = batch.select(F.col("service_request_id").alias("arrived"))
+    earlier = logged.join(arrived, F.col("service_request_id").eqNullSafe(F.col("arrived")), "left_semi")
+    version = F.struct(F.col("updated_datetime").alias("order"), F.struct(*_COLS).alias("row"))
+    newest = (batch.select(*_COLS, F.lit(False).alias("known"))
+              .unionByName(earlier.select(*_COLS, F.lit(True).alias("known")))
+              .groupBy("service_request_id")
+              .agg(F.max(version).alias("new"), F.max(F.when(F.col("known"), version)).alias("old")))
+    moved = newest.where(~F.col("new").eqNullSafe(F.col("old")))
+    changes = F.array(F.struct(F.col("new.row").alias("row"), F.lit(1).cast("long").alias("change")),
+                      F.struct(F.col("old.row").alias("row"), F.lit(-1).cast("long").alias("change")))
+    return moved.select(F.inline(changes)).where(F.col("row").isNotNull()).select("row.*", "change")
 
 
 def apply_changes(changes: DataFrame, batch_id: int, root: str) -> None:
     """Write one batch of changes to the log and its deltas to the counts."""
     spark = changes.sparkSession
-    changes = changes.persist()
-    try:
-        (changes.where(F.col("change") > 0).drop("change").withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{root}/changes"))
-        # The counts carry the id of their last batch: a batch that runs again isn't counted twice.
-        counted = latest_note(spark, f"{root}/counts")
-        if counted and int(counted) >= batch_id:
-            return
-        ts = F.col("requested_datetime")
-        deltas = (changes.where(ts.isNotNull())
-                  .select("service_name", F.year(ts).cast("int").alias("year"),
-                          F.month(ts).cast("int").alias("month"), F.col("change").alias("cases")))
-        counts = read_part(spark, f"{root}/counts", "data", COUNTS_SCHEMA)
-        keys = ["service_name", "year", "month"]
-        merged = (counts.unionByName(deltas).groupBy(*keys)
-                  .agg(F.sum("cases").cast("long").alias("cases")).where(F.col("cases") != 0))
-        commit_parts(spark, f"{root}/counts", {"data": merged}, note=str(batch_id))
-    finally:
-        changes.unpersist()
+    (changes.withColumn("batch_id", F.lit(batch_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(f"{root}/changes"))
+    # The counts carry the id of their last batch: a batch that runs again isn't counted twice.
+    counted = latest_note(spark, f"{root}/counts")
+    if counted and int(counted) >= batch_id:
+        return
+    ts = F.col("requested_datetime")
+    deltas = (read_log(spark, root).where((F.col("batch_id") == batch_id) & ts.isNotNull())
+              .select("service_name", F.year(ts).cast("int").alias("year"),
+                      F.month(ts).cast("int").alias("month"), F.col("change").alias("cases")))
+    counts = read_part(spark, f"{root}/counts", "data", COUNTS_SCHEMA)
+    keys = ["service_name", "year", "month"]
+    merged = (counts.unionByName(deltas).groupBy(*keys)
+              .agg(F.sum("cases").cast("long").alias("cases")).where(F.col("cases") != 0))
+    commit_parts(spark, f"{root}/counts", {"data": merged}, note=str(batch_id))
 
 
 def start_request_stream(spark: SparkSession, source_dir: str, root: str, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Stream the case files landing in ``source_dir`` into the tables at
     ``root`` until every available file is processed."""
-    stream = stream_table(spark, source_dir, "service_requests", max_files_per_trigger)
-    return (case_changes(stream).writeStream.outputMode("update")
-            .foreachBatch(lambda df, batch_id: apply_changes(df, batch_id, root))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        earlier = read_log(batch.sparkSession, root).where(F.col("batch_id") < batch_id)
+        apply_changes(case_changes(batch, earlier), batch_id, root)
+
+    return (stream_table(spark, source_dir, "service_requests", max_files_per_trigger).writeStream
+            .foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every case merged so far (newest logged version)."""
-    if not fs.exists(spark, f"{root}/changes"):
-        return spark.createDataFrame([], SERVICE_REQUESTS).select(*UPSERT_COLUMNS)
-    log = spark.read.schema(SERVICE_REQUESTS).parquet(f"{root}/changes")
+    log = read_log(spark, root).select(*_COLS)
     return current_versions(log, "service_request_id", "updated_datetime").select(*UPSERT_COLUMNS)
 
 

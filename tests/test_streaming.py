@@ -132,3 +132,15 @@ def test_stream_reads_a_table_that_is_a_folder(spark, scratch):
     land(f"{scratch}/in/service_requests.parquet", "part", 0, SERVICE_REQUESTS, BATCHES[0])
     requests.start_request_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/state").awaitTermination()
     assert requests.current_state(spark, f"{scratch}/out").count() == 2
+
+
+def test_batch_changes_hold_new_and_replaced_versions_and_need_no_python(spark):
+    moved, same, late = (case(i, T(2025, 1, 5), T(2025, 1, 1), "Tree") for i in (1, 2, 3))
+    logged = table(spark, "service_requests", [moved, same, late, case(4, T(2025, 1, 5), T(2025, 1, 1), "Tree")])
+    batch = table(spark, "service_requests", [{**moved, "updated_datetime": T(2025, 2, 1)}, same,
+                                              {**late, "updated_datetime": T(2024, 2, 1)}, case(5, T(2025, 3, 1), None, "Noise")])
+    changes = requests.case_changes(batch, logged)
+    assert {(r.service_request_id, r.updated_datetime, r.change) for r in changes.collect()} == {
+        (1, T(2025, 2, 1), 1), (1, T(2025, 1, 5), -1), (5, T(2025, 3, 1), 1)}
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "Pandas" not in plan and "Python" not in plan.replace("Scan ExistingRDD", "")
