@@ -101,7 +101,7 @@ def start_request_stream(spark: SparkSession, source_dir: str, root: str, checkp
 def current_state(spark: SparkSession, root: str) -> DataFrame:
     """The current version of every case merged so far (newest logged version)."""
     log = read_log(spark, root).select(*_COLS)
-    return current_versions(log, "service_request_id", "updated_datetime").select(*UPSERT_COLUMNS)
+    return current_versions(log, "service_request_id", "updated_datetime", UPSERT_COLUMNS[-1]).select(*UPSERT_COLUMNS)
 
 
 def monthly_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -144,3 +144,9 @@ def test_batch_changes_hold_new_and_replaced_versions_and_need_no_python(spark):
         (1, T(2025, 2, 1), 1), (1, T(2025, 1, 5), -1), (5, T(2025, 3, 1), 1)}
     plan = changes._jdf.queryExecution().executedPlan().toString()
     assert "Pandas" not in plan and "Python" not in plan.replace("Scan ExistingRDD", "")
+
+
+def test_current_state_reads_only_the_columns_it_needs(spark, scratch):
+    requests.apply_changes(table(spark, "service_requests", BATCHES[0][:1]).selectExpr("*", "1L as change"), 0, scratch)
+    plan = requests.current_state(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "service_name" in plan and "address" not in plan
