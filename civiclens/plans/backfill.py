@@ -22,6 +22,8 @@ from civiclens.sources.served import commit_parts, committed_notes, read_partiti
 
 #: Months are stored in steps of about this many pages.
 PAGES_PER_STEP = 5000
+#: Pages of one month that a task reads in turn and stores in one file.
+PAGES_PER_TASK = 20
 STORED = StructType([*SERVICE_REQUESTS.fields, StructField("month", DateType())])
 NEWEST_FIRST = "requested_datetime DESC, service_request_id"
 
@@ -60,7 +62,7 @@ def backfill_requests(spark: SparkSession, endpoint: str, root: str, transport:
     source = month_counts(endpoint, "requested_datetime", transport)
     for step in _steps({month: n for month, n in source.items() if n and month not in stored}, page_size):
         records = paged_api_scan(spark, endpoint, SERVICE_REQUESTS, [month_filter("requested_datetime", m) for m in step],
-                                 NEWEST_FIRST, page_size, transport)
+                                 NEWEST_FIRST, page_size, transport, PAGES_PER_TASK)
 
         def whole(folder: str) -> None:
             written = spark.read.schema(STORED).parquet(f"{folder}/data").groupBy("month").count().collect()

@@ -127,3 +127,12 @@ def test_backfill_fails_on_a_month_that_is_not_whole(spark, scratch):
     with pytest.raises(ValueError, match="2024-01"):
         backfill_requests(spark, scratch, f"{scratch}/stored", "files")
     assert stored_requests(spark, f"{scratch}/stored").count() == 0
+
+
+def test_many_small_pages_are_stored_in_few_files(spark, scratch):
+    with open(f"{scratch}/months-{TIME}.json", "w", encoding="utf-8") as handle:
+        json.dump([{"month": "2024-01", "n": 60}], handle)
+    record(scratch, month_filter(TIME, "2024-01"), [case(i, "2024-01-05T00:00:00.000") for i in range(60)], 2)
+    (month,) = backfill_requests(spark, scratch, f"{scratch}/stored", "files", 2).collect()
+    assert (month.records, month.cases, month.pages) == (60, 60, 30)
+    assert len(stored_requests(spark, f"{scratch}/stored").inputFiles()) == 2
