@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
+import sys
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +17,14 @@ from civiclens.functions import strip_space, title_case, ts_literal
 from civiclens.operators import (date_range_filter, distinct_by_key, tag_categories, with_point_coordinates,
                                  with_text_coordinates)
 
+# Cases are counted in Python workers; ship the functions with the job by value so executors need no
+# installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EARTH_RADIUS = 6_371_000.0
 _AXES = ("x", "y", "z")
+#: Distances between sites and cases that are held at once.
+PAIRS_AT_ONCE = 1 << 16
 
 
 def neighborhood_surprises(current: DataFrame, incidents: DataFrame, as_of: dt.date = presets.DEFAULT_AS_OF,
@@ -58,45 +69,79 @@ def _on_globe(rows: DataFrame) -> DataFrame:
         "x": EARTH_RADIUS * F.cos(lat) * F.cos(lon), "y": EARTH_RADIUS * F.cos(lat) * F.sin(lon), "z": EARTH_RADIUS * F.sin(lat)})
 
 
+def near_before(sites: np.ndarray, moments: np.ndarray, cases: np.ndarray, asked: np.ndarray, reach: float) -> np.ndarray:
+    """How many cases at most ``reach`` from each site were ``asked`` (ascending) before each of its moments.
+
+    Both sides are halved in space until two groups are near or apart as a whole, which their outer
+    bounds tell, or are small.  Single distances are thus only taken around the edge of the reach.
+    """
+    found = np.zeros(moments.shape, np.int64)
+    groups = [(np.arange(len(sites)), np.arange(len(cases)))]
+    while groups:
+        s, c = groups.pop()
+        if not len(s) or not len(c):
+            continue
+        here, there = sites[s], cases[c]
+        low, high = (here.min(0), there.min(0)), (here.max(0), there.max(0))
+        gap = np.maximum(np.maximum(low[0] - high[1], low[1] - high[0]), 0)
+        span = np.maximum(high[0] - low[1], high[1] - low[0])
+        if sum(gap * gap) > reach * reach:
+            continue
+        if sum(span * span) <= reach * reach:
+            found[s] += np.searchsorted(asked[c], moments[s])
+        elif len(s) * len(c) <= PAIRS_AT_ONCE:
+            apart = sum((here[:, axis, None] - there[:, axis]) ** 2 for axis in range(3))
+            near = np.zeros((len(s), len(c) + 1), np.int32)
+            np.cumsum(apart <= reach * reach, 1, out=near[:, 1:])
+            found[s] += np.take_along_axis(near, np.searchsorted(asked[c], moments[s]), 1)
+        else:
+            widths = [high[side] - low[side] for side in (0, 1)]
+            side = int(widths[1].max() > widths[0].max())
+            axis = widths[side].argmax()
+            middle = low[side][axis] + widths[side][axis] / 2
+            values = (here, there)[side][:, axis]
+            first = values < middle if middle > low[side][axis] else values <= middle
+            groups += [(s, c[first]), (s, c[~first])] if side else [(s[first], c), (s[~first], c)]
+    return found
+
+
 def permit_site_complaints(permits: DataFrame, current: DataFrame, radius: float = 100.0,
                            as_of: dt.date = presets.DEFAULT_AS_OF) -> DataFrame:
     """Cases within ``radius`` metres of each building site while its work was under way, and in an
     equally long time before; noise complaints also on their own.
 
     Space is cut into cubes twice as wide as the radius.  A case lies in one of them and a site
-    reaches into eight at most, so the join is one on equal cubes, anywhere on earth.  Cases of one
-    place and day are one row of it, with their times for the days on which a span starts or ends.
+    reaches into eight at most, anywhere on earth.  The cases of a cube are counted for all its sites
+    together, see ``near_before``.
     """
     size = 2.0 * radius
     started, ended = F.col("issued_date"), F.coalesce("completed_date", ts_literal(as_of))
     reach = {f"cube_{a}": F.sequence(F.floor((F.col(a) - radius) / size), F.floor((F.col(a) + radius) / size)) for a in _AXES}
     sites = _on_globe(with_point_coordinates(distinct_by_key(permits.where(started.isNotNull() & (ended > started)).select(
         "record_id", "issued_date", ended.alias("until"), "location"), "record_id")))
-    sites = sites.select("record_id", F.col("issued_date").alias("since"), "until", (started - (F.col("until") - started)).alias("earlier"),
-                         *[F.col(a).alias(f"site_{a}") for a in _AXES], *[cells.alias(name) for name, cells in reach.items()])
+    sites = sites.select("record_id", (started - (F.col("until") - started)).alias("earlier"), started.alias("since"), "until",
+                         *_AXES, *[cells.alias(name) for name, cells in reach.items()])
     for cube in reach:
         sites = sites.withColumn(cube, F.explode(cube))
 
     asked = F.col("requested_datetime")
     noise = F.coalesce(F.expr(presets.REQUEST_FEED_CATEGORIES["noise_complaints"]), F.lit(False))
-    places = (_on_globe(with_text_coordinates(current.where(asked.isNotNull()), "lat", "long"))
-              .groupBy(*_AXES, asked.cast("date").alias("day"))
-              .agg(F.collect_list(asked).alias("cases"), F.collect_list(F.when(noise, asked)).alias("noise"))
-              .withColumns({f"cube_{a}": F.floor(F.col(a) / size) for a in _AXES}))
+    cases = _on_globe(with_text_coordinates(current.where(asked.isNotNull()), "lat", "long")).select(
+        asked.alias("asked"), noise.alias("noise"), *_AXES, *[F.floor(F.col(a) / size).alias(f"cube_{a}") for a in _AXES])
 
     # The straight line through the earth that belongs to an arc of ``radius`` metres.
-    line = 2 * EARTH_RADIUS * F.sin(F.lit(radius / (2 * EARTH_RADIUS)))
-    apart = sum((F.col(a) - F.col(f"site_{a}")) ** 2 for a in _AXES)
-    same_cube = [F.col(f"s.{cube}") == F.col(f"p.{cube}") for cube in reach]
-    near = (apart <= line * line) & F.col("day").between(F.col("earlier").cast("date"), F.col("until").cast("date"))
-    pairs = sites.alias("s").join(places.alias("p"), [*same_cube, near], "left")
-
-    def within(times: str, start: str, end: str) -> Column:
-        day, first, last = F.col("day"), F.col(start).cast("date"), F.col(end).cast("date")
-        inside = F.size(F.filter(times, lambda t: (t >= F.col(start)) & (t < F.col(end))))
-        count = F.when((day > first) & (day < last), F.size(times)).when(day.between(first, last), inside)
-        return F.coalesce(F.sum(count), F.lit(0))
-
-    return pairs.groupBy("record_id").agg(
-        within("cases", "earlier", "since").alias("cases_before"), within("cases", "since", "until").alias("cases_during"),
-        within("noise", "earlier", "since").alias("noise_before"), within("noise", "since", "until").alias("noise_during"))
+    line = 2 * EARTH_RADIUS * math.sin(radius / (2 * EARTH_RADIUS))
+    counts = ("cases_before", "cases_during", "noise_before", "noise_during")
+
+    def count(sites: pa.Table, cases: pa.Table) -> pa.Table:
+        cases = cases.sort_by("asked")
+        at, of = (np.column_stack([table[a].to_numpy() for a in _AXES]) for table in (sites, cases))
+        asked, noisy = cases["asked"].to_numpy(), cases["noise"].to_numpy()
+        moments = np.column_stack([sites[name].to_numpy() for name in ("earlier", "since", "until")])
+        found = [np.diff(near_before(at, moments, of[kept], asked[kept], line), axis=1) for kept in (slice(None), noisy)]
+        return pa.table([sites["record_id"], *map(pa.array, np.hstack(found).T)], ["record_id", *counts])
+
+    cubes = list(reach)
+    return (sites.groupBy(*cubes).cogroup(cases.groupBy(*cubes))
+            .applyInArrow(count, "record_id long, " + ", ".join(f"{name} long" for name in counts))
+            .groupBy("record_id").agg(*[F.sum(name).alias(name) for name in counts]))

@@ -6,11 +6,14 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
+import pytest
 from builders import table
 from pyspark.sql import functions as F
 
+from civiclens.plans import neighborhoods
 from civiclens.plans.follow_up import add_business_days, repeat_problem_episodes
-from civiclens.plans.neighborhoods import permit_site_complaints
+from civiclens.plans.neighborhoods import near_before, permit_site_complaints
 
 
 def test_business_days_skip_weekends(spark):
@@ -81,3 +84,16 @@ def test_complaints_near_sites_anywhere_on_earth(spark):
     found = permit_site_complaints(permits, requests, as_of=dt.date(2024, 1, 15)).collect()
     assert {r.record_id: (r.cases_before, r.cases_during, r.noise_before, r.noise_during) for r in found} == wanted
     assert len(found) == len(wanted) and sum(map(sum, wanted.values())) > 100
+
+
+@pytest.mark.parametrize("at_once", [1, 50, 1 << 16])
+def test_groups_near_or_apart_as_a_whole_give_the_counts_of_single_distances(at_once, monkeypatch):
+    monkeypatch.setattr(neighborhoods, "PAIRS_AT_ONCE", at_once)
+    draw = np.random.default_rng(6)
+    sites, cases = (np.round(draw.uniform(0, 40, (n, 3))) for n in (70, 300))  # whole numbers, so places repeat
+    sites[:20], cases[:50] = sites[0], sites[0]
+    moments, asked = draw.integers(0, 90, (70, 3)), np.sort(draw.integers(0, 90, 300))
+    near = ((sites[:, None] - cases) ** 2).sum(2) <= 15 ** 2
+    wanted = (near[:, :, None] & (asked[:, None] < moments[:, None])).sum(1)
+    assert (near_before(sites, moments, cases, asked, 15.0) == wanted).all()
+    assert (near_before(sites, moments, cases[:0], asked[:0], 15.0) == 0).all()
