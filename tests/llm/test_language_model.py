@@ -63,3 +63,14 @@ def test_probabilities_after_a_word_sum_to_one(spark):
         mass = sum(model.from_parent[context] * row.root + dict(zip(row.contexts, row.gains)).get(context, 0) for row in rows)
         assert mass + model.from_parent[context] * model.unknown == pytest.approx(1, abs=0.02)
     assert np.all(np.diff(model.common.astype(float)) > 0)
+
+
+def test_tokens_travel_as_arrays_of_their_part():
+    draw = np.random.default_rng(4)
+    token, text = draw.integers(0, 2**64, 5000, np.uint64), np.arange(5000, dtype=np.uint16)
+    found = language_model._by_part(3, token, text=text)
+    assert found["part"] == list(range(8))  # a row per part, not per token
+    assert sum(len(each) for name in ("token", "text") for each in found[name]) == 10 * len(token)
+    for part, tokens, texts in zip(*found.values()):
+        tokens, texts = np.frombuffer(tokens, np.uint64), np.frombuffer(texts, np.uint16)
+        assert np.all(tokens >> np.uint64(61) == part) and np.array_equal(token[texts], tokens)
